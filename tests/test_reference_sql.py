@@ -51,6 +51,7 @@ CASES = {
     "check_unique": R.CHECK_UNIQUE_SQL,
     "shared_client_ids": R.SHARED_CLIENT_IDS_SQL,
     "validate_increment": R.VALIDATE_INCREMENT_SQL,
+    "attribution_conservation_check": R.ATTRIBUTION_CONSERVATION_CHECK_SQL,
 }
 
 
@@ -71,3 +72,39 @@ def test_odd_rows_match_reference_sql(spark, odd_dir, name):
     actual = getattr(Q, name)(spark, odd_dir)
     expected = duck_for(odd_dir).execute(CASES[name]).fetchall()
     assert_same_rows(actual.collect(), expected, name)
+
+
+STORING_CASES = {
+    "build_models": R.BUILD_MODELS_SQL,
+    "incremental_refresh": R.INCREMENTAL_REFRESH_SQL,
+    "upsert_events": R.UPSERT_EVENTS_SQL,
+    "upsert_contacts": R.UPSERT_CONTACTS_SQL,
+    "upsert_deals": R.UPSERT_DEALS_SQL,
+    "run_data_tests": R.RUN_DATA_TESTS_SQL,
+}
+
+
+def test_stream_staging_matches_reference_sql(spark, sf0001):
+    from touchcredit.streaming.stage_stream import stream_stage_events
+    actual = stream_stage_events(spark, sf0001)
+    result = duck_for(sf0001).execute(R.STREAM_STAGE_EVENTS_SQL)
+    assert actual.columns == [d[0] for d in result.description]
+    assert_same_rows(actual.collect(), result.fetchall(), "stream_stage_events")
+    again = stream_stage_events(spark, sf0001)
+    assert again.count() == actual.count()
+
+
+def test_stream_upsert_matches_batch_upsert(spark, sf0001):
+    from touchcredit.plans.refresh import upsert_events
+    from touchcredit.streaming.upsert_stream import stream_upsert_events
+    streamed = stream_upsert_events(spark, sf0001)
+    assert_same_rows(streamed.collect(), upsert_events(spark, sf0001).collect(), "stream_upsert_events")
+
+
+@pytest.mark.parametrize("name", sorted(STORING_CASES))
+def test_storing_query_matches_reference_sql(spark, sf001, name):
+    from touchcredit.plans import refresh
+    actual = getattr(refresh, name)(spark, sf001)
+    result = duck_for(sf001).execute(STORING_CASES[name])
+    assert actual.columns == [d[0] for d in result.description]
+    assert_same_rows(actual.collect(), result.fetchall(), name)
