@@ -7,10 +7,12 @@ NULL name nothing); a touch matching k campaigns becomes k rows. By id, the
 event's campaign id must equal the campaign's id.
 
 The name rule is a pattern join, which no hash or sort join can evaluate. It is
-therefore run once per distinct traffic source against the campaign table,
-whose size is checked before it is broadcast, and the small match table is then
-equi-joined back onto the touches. Its cost grows with distinct sources times
-campaigns, never with the number of events.
+therefore run once per distinct traffic source against the campaign table, and
+the small match table is then equi-joined back onto the touches; its cost grows
+with distinct sources times campaigns, never with the number of events. In the
+attribution chain the sources are the paid-source list plus the offline tag,
+a literal of known size, and that side is the one broadcast, so the campaign
+table can be of any size.
 """
 
 from __future__ import annotations
@@ -44,18 +46,24 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_CAMPAIGNS) ->
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def source_campaign_matches(sources: DataFrame, campaigns: DataFrame) -> DataFrame:
+def source_campaign_matches(sources: DataFrame, campaigns: DataFrame,
+                            sources_bounded: bool = False) -> DataFrame:
     """Every (distinct source, campaign) pair the name rule matches.
 
-    ``sources`` holds distinct ``traffic_source_source`` values; ``campaigns`` is
-    the union of both platforms. Returns source, ad_platform, campaign_id,
-    campaign_name and the campaign's spend columns.
+    ``sources`` holds ``traffic_source_source`` values (repeats allowed);
+    ``campaigns`` is the union of both platforms. Returns source, ad_platform,
+    campaign_id, campaign_name and the campaign's spend columns.
+
+    The pattern join is a nested loop, so one side is broadcast: the sources
+    when ``sources_bounded`` says their number is known to be small (a literal
+    list), otherwise the campaign table after its size is checked.
     """
     distinct_sources = sources.select("traffic_source_source").where(
         F.col("traffic_source_source").isNotNull()).distinct()
-    ads = bounded_broadcast(campaigns)
-    return distinct_sources.join(
-        ads, name_matches_source(F.col("traffic_source_source"), F.col("campaign_name")), "inner")
+    condition = name_matches_source(F.col("traffic_source_source"), F.col("campaign_name"))
+    if sources_bounded:
+        return campaigns.join(F.broadcast(distinct_sources), condition, "inner")
+    return distinct_sources.join(bounded_broadcast(campaigns), condition, "inner")
 
 
 def _ad_side(campaigns: DataFrame) -> DataFrame:
@@ -74,12 +82,12 @@ def match_campaigns_by_name(journey: DataFrame, campaigns: DataFrame,
     are taken from the journey itself.
     """
     if source_domain is None:
-        domain = journey.select("traffic_source_source")
+        matches = source_campaign_matches(journey, campaigns)
     else:
         spark = journey.sparkSession
         domain = spark.createDataFrame([(s,) for s in sorted(set(source_domain))],
                                        "traffic_source_source string")
-    matches = source_campaign_matches(domain, campaigns)
+        matches = source_campaign_matches(domain, campaigns, sources_bounded=True)
     ad_rows = matches.select(F.col("traffic_source_source").alias("__matched_source"),
                              "ad_platform", "campaign_id", "campaign_name",
                              F.col("total_cost").alias("total_cost_campaign"), "cost_per_click")
@@ -91,9 +99,11 @@ def match_campaigns_by_name(journey: DataFrame, campaigns: DataFrame,
 def match_campaigns_by_id(journey: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Left-join each journey row to the campaigns whose id equals its event's campaign id.
 
-    A NULL id matches nothing; an id on both platforms matches both rows.
+    A NULL id matches nothing; an id on both platforms matches both rows. The
+    campaign side is broadcast only when adaptive execution measures it below
+    the broadcast threshold; otherwise both sides shuffle on the id.
     """
-    ads = bounded_broadcast(_ad_side(campaigns).withColumnRenamed("campaign_id", "__ad_campaign_id"))
+    ads = _ad_side(campaigns).withColumnRenamed("campaign_id", "__ad_campaign_id")
     joined = journey.drop("campaign_name").join(
         ads, F.col("touch_campaign_id") == F.col("__ad_campaign_id"), "left")
     return joined.withColumnRenamed("__ad_campaign_id", "campaign_id").select(*COSTED_JOURNEY_COLUMNS)

@@ -12,6 +12,11 @@ result is exactly ``row_number`` while no task holds more than one sub-range.
 by k)``) with a map-side-combined ``groupBy`` joined back on the key, so a hot
 key is reduced before any shuffle and the join-back can be split by adaptive
 execution.
+
+Group keys may be NULL, and NULL must meet NULL as in a window partition. The
+joins therefore compare one struct of the key columns, whose equality treats
+NULL fields as equal: a plain equi-join that the optimizer can still remove
+when nothing from the joined table is used.
 """
 
 from __future__ import annotations
@@ -21,21 +26,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_KEY = "__group_key"
 _BUCKET = "__seq_bucket"
 _COUNT = "__seq_count"
 _OFFSET = "__seq_offset"
 _PREV_BUCKET = "__seq_prev_bucket"
 
 
+def group_key(columns: Sequence[str]) -> Column:
+    """One comparable value for a tuple of key columns, NULL fields included."""
+    return F.struct(*[F.col(c) for c in columns])
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating NULL as equal to NULL, keeping the left key columns."""
-    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(renamed[f"__r_{k}"])
-        cond = term if cond is None else cond & term
-    joined = left.join(renamed, on=cond, how=how)
-    return joined.drop(*[f"__r_{k}" for k in keys])
+    keyed_right = right.withColumn(_KEY, group_key(keys)).drop(*keys)
+    return left.withColumn(_KEY, group_key(keys)).join(keyed_right, on=_KEY, how=how).drop(_KEY)
 
 
 def sequence_number(df: DataFrame, by: Sequence[str], order: Sequence[Column], bucket: Column,
@@ -51,32 +57,31 @@ def sequence_number(df: DataFrame, by: Sequence[str], order: Sequence[Column], b
     the row ranked just before (NULL for the first row), which is exact for
     bucketed values such as dates.
     """
-    staged = df.withColumn(_BUCKET, bucket)
-    counts = staged.groupBy(*by, _BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
+    keyed = df.withColumn(_BUCKET, bucket).withColumn(_KEY, group_key([*by, _BUCKET]))
+    counts = keyed.groupBy(*by, _BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
     across = Window.partitionBy(*by).orderBy(F.col(_BUCKET).asc_nulls_first())
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*by, _BUCKET,
+    offsets = counts.select(group_key([*by, _BUCKET]).alias(_KEY),
                             F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)).alias(_OFFSET),
                             F.lag(_BUCKET, 1).over(across).alias(_PREV_BUCKET))
-    joined = null_safe_join(staged, offsets, [*by, _BUCKET])
-    within = Window.partitionBy(*by, _BUCKET).orderBy(*order)
+    # Every row finds its own (group, bucket) among the offsets, so a left join
+    # keeps exactly the input rows; as an outer join to a table unique on the
+    # key, it is dropped by the optimizer whenever the ordinal goes unused.
+    joined = keyed.join(offsets, on=_KEY, how="left")
+    within = Window.partitionBy(_KEY).orderBy(*order)
     position = F.row_number().over(within)
     out = joined.withColumn(name, (position + F.col(_OFFSET)).cast("long"))
     if previous_bucket is not None:
         out = out.withColumn(previous_bucket,
                              F.when(position > 1, F.col(_BUCKET)).otherwise(F.col(_PREV_BUCKET)))
-    return out.drop(_BUCKET, _OFFSET, _PREV_BUCKET)
+    return out.drop(_KEY, _BUCKET, _OFFSET, _PREV_BUCKET)
 
 
-def attach_group_totals(df: DataFrame, by: Sequence[str], totals: Sequence[Column],
-                        null_keys_match: bool = True) -> DataFrame:
-    """Add per-group aggregates to every row of ``df``.
+def attach_group_totals(df: DataFrame, by: Sequence[str], totals: Sequence[Column]) -> DataFrame:
+    """Add per-group aggregates to every row of ``df``; NULL keys form one group.
 
     Equivalent to aggregate windows over ``by`` but computed as a grouped
-    aggregation joined back. With ``null_keys_match`` False a row whose key is
-    NULL gets NULL totals, as a plain SQL join would give.
+    aggregation, combined map-side, joined back on the key.
     """
     grouped = df.groupBy(*by).agg(*totals)
-    if null_keys_match:
-        return null_safe_join(df, grouped, list(by), how="left")
-    return df.join(grouped, on=list(by), how="left")
+    return null_safe_join(df, grouped, list(by), how="left")

@@ -28,6 +28,7 @@ from touchcredit.operators import staging
 from touchcredit.operators import touchpoints as touch_ops
 from touchcredit.options import DEFAULT_OPTIONS, OFFLINE_SOURCE, AttributionOptions
 from touchcredit.sources.reader import read_source
+from touchcredit.sources.storage import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -136,7 +137,12 @@ class AttributionChain:
 
     @cached_property
     def revenue_attribution(self) -> DataFrame:
-        return revenue_ops.revenue_attribution(self.journey_with_cost, self.options.revenue_grain)
+        # Attribution reads the costed journey three times (rows, per-deal and
+        # per-contact totals), each pruned differently, so the plans cannot share
+        # shuffles. The journey is therefore computed once into the session's
+        # checkpoint folder, which survives the loss of executors.
+        costed = cut_lineage(self.journey_with_cost)
+        return revenue_ops.revenue_attribution(costed, self.options.revenue_grain)
 
     @cached_property
     def campaign_kpis(self) -> DataFrame:
