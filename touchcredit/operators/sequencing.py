@@ -61,9 +61,13 @@ def sequence_number(df: DataFrame, by: Sequence[str], order: Sequence[Column], b
     counts = keyed.groupBy(*by, _BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
     across = Window.partitionBy(*by).orderBy(F.col(_BUCKET).asc_nulls_first())
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(group_key([*by, _BUCKET]).alias(_KEY),
-                            F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)).alias(_OFFSET),
-                            F.lag(_BUCKET, 1).over(across).alias(_PREV_BUCKET))
+    # One row per key already; grouping on the key states that uniqueness to
+    # the optimizer (it cannot see it through the window), at the cost of an
+    # aggregation over the small count table.
+    offsets = (counts.select(group_key([*by, _BUCKET]).alias(_KEY),
+                             F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)).alias(_OFFSET),
+                             F.lag(_BUCKET, 1).over(across).alias(_PREV_BUCKET))
+               .groupBy(_KEY).agg(F.max(_OFFSET).alias(_OFFSET), F.max(_PREV_BUCKET).alias(_PREV_BUCKET)))
     # Every row finds its own (group, bucket) among the offsets, so a left join
     # keeps exactly the input rows; as an outer join to a table unique on the
     # key, it is dropped by the optimizer whenever the ordinal goes unused.
