@@ -44,8 +44,13 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.withColumn(_KEY, group_key(keys)).join(keyed_right, on=_KEY, how=how).drop(_KEY)
 
 
+BUCKET = "bucket"
+ROWS = "rows"
+
+
 def sequence_number(df: DataFrame, by: Sequence[str], order: Sequence[Column], bucket: Column,
-                    name: str, previous_bucket: str | None = None) -> DataFrame:
+                    name: str, previous_bucket: str | None = None,
+                    counts: DataFrame | None = None) -> DataFrame:
     """Add ``name``: ``row_number()`` over ``by`` ordered by ``order``, as a bigint.
 
     ``bucket`` must be a coarse, non-decreasing function of the ordering (for
@@ -56,9 +61,18 @@ def sequence_number(df: DataFrame, by: Sequence[str], order: Sequence[Column], b
     When ``previous_bucket`` is given, it also adds that column: the bucket of
     the row ranked just before (NULL for the first row), which is exact for
     bucketed values such as dates.
+
+    ``counts`` may supply the count table: columns ``by``, ``bucket`` and
+    ``rows``, one row per (group, bucket) of ``df`` with its number of rows.
+    A caller that can derive it from a smaller, pre-aggregated input (for
+    example from per-day counts taken before a fan-out join) saves computing
+    ``df`` a second time; by default it is counted from ``df``.
     """
     keyed = df.withColumn(_BUCKET, bucket).withColumn(_KEY, group_key([*by, _BUCKET]))
-    counts = keyed.groupBy(*by, _BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
+    if counts is None:
+        counts = keyed.groupBy(*by, _BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
+    else:
+        counts = counts.select(*by, F.col(BUCKET).alias(_BUCKET), F.col(ROWS).alias(_COUNT))
     across = Window.partitionBy(*by).orderBy(F.col(_BUCKET).asc_nulls_first())
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     # One row per key already; grouping on the key states that uniqueness to

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.functions.expressions import (classify_source, classify_touch, epoch_day_of_millis,
                                                event_date)
-from touchcredit.operators.sequencing import sequence_number
+from touchcredit.operators.sequencing import BUCKET, ROWS, sequence_number
 from touchcredit.options import DEFAULT_PAID_MEDIUMS, DEFAULT_PAID_SOURCES
 
 MARKETING_TOUCHPOINT_COLUMNS = (
@@ -118,10 +118,31 @@ def paid_touches(stitched: DataFrame, sources: Sequence[str] = DEFAULT_PAID_SOUR
     return stitched.where(paid_channel(sources, mediums))
 
 
-def contact_touch_order(touches: DataFrame) -> DataFrame:
-    """Add ``touchpoint_order``: position in the contact's whole paid history."""
+def contact_touch_order(touches: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Add ``touchpoint_order``: position in the contact's whole paid history.
+
+    ``counts`` optionally gives the touches per (contact_id, bucket) with
+    bucket the epoch day of the timestamp, in column ``rows``.
+    """
     return sequence_number(touches, ["contact_id"], _time_order(),
-                           bucket=epoch_day_of_millis("event_timestamp"), name="touchpoint_order")
+                           bucket=epoch_day_of_millis("event_timestamp"), name="touchpoint_order",
+                           counts=counts)
+
+
+def contact_day_counts(contacts: DataFrame, events: DataFrame) -> DataFrame:
+    """Stitched touches per (contact_id, epoch day), without building the pairs.
+
+    Events are counted per (client id, day) first, map-side combined, and only
+    those counts meet the contacts; summing over a contact's rows gives what
+    counting the joined pairs would, copies of a contact included.
+    """
+    per_client_day = (events
+                      .groupBy(F.col("ga_client_id").alias("__client"),
+                               epoch_day_of_millis("event_timestamp").alias(BUCKET))
+                      .agg(F.count(F.lit(1)).alias("__events")))
+    linked = contacts.select("contact_id", "ga_client_id").join(
+        per_client_day, F.col("ga_client_id") == F.col("__client"), "inner")
+    return linked.groupBy("contact_id", BUCKET).agg(F.sum("__events").alias(ROWS))
 
 
 def contact_touchpoints(contacts: DataFrame, classified_events: DataFrame,
@@ -130,8 +151,11 @@ def contact_touchpoints(contacts: DataFrame, classified_events: DataFrame,
     """Paid touches linked to contacts and numbered across each contact's history.
 
     The paid filter runs on the event side before the identity join, so only
-    paid events are shuffled; numbering counts only kept rows.
+    paid events are shuffled; numbering counts only kept rows. The per-day
+    count table the numbering needs is taken from event counts, so the
+    identity join is computed once.
     """
     paid_events = classified_events.where(paid_channel(sources, mediums))
     touches = stitched_touches(contacts, paid_events)
-    return contact_touch_order(touches).select(*CONTACT_TOUCHPOINT_COLUMNS)
+    counts = contact_day_counts(contacts, paid_events)
+    return contact_touch_order(touches, counts).select(*CONTACT_TOUCHPOINT_COLUMNS)
