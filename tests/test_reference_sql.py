@@ -47,6 +47,7 @@ CASES = {
     "campaign_kpis_all_platforms": R.CAMPAIGN_KPIS_ALL_PLATFORMS_SQL,
     "campaign_kpis_deal_grain": R.CAMPAIGN_KPIS_DEAL_GRAIN_SQL,
     "campaign_kpis_corrected": R.CAMPAIGN_KPIS_CORRECTED_SQL,
+    "campaign_spend_coverage": R.CAMPAIGN_SPEND_COVERAGE_SQL,
     "check_not_null": R.CHECK_NOT_NULL_SQL,
     "check_unique": R.CHECK_UNIQUE_SQL,
     "shared_client_ids": R.SHARED_CLIENT_IDS_SQL,
@@ -67,7 +68,8 @@ def test_query_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["campaign_kpis", "campaign_kpis_corrected", "deal_journey",
-                                  "revenue_attribution", "validate_increment", "contact_touchpoints"])
+                                  "revenue_attribution", "validate_increment", "contact_touchpoints",
+                                  "campaign_spend_coverage"])
 def test_odd_rows_match_reference_sql(spark, odd_dir, name):
     actual = getattr(Q, name)(spark, odd_dir)
     expected = duck_for(odd_dir).execute(CASES[name]).fetchall()

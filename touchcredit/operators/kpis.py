@@ -55,3 +55,37 @@ def campaign_kpis(attribution: DataFrame, revenue_grain: str = "touch") -> DataF
         safe_divide("total_attributed_revenue", "total_campaign_cost").alias("return_on_ad_spend"),
         safe_divide("total_campaign_cost", "customers_acquired").alias("cost_per_acquisition"),
         safe_divide("total_influenced_revenue", "deals_influenced").alias("average_order_value_per_campaign"))
+
+
+COVERAGE_COLUMNS = (
+    "ad_platform", "campaign_id", "campaign_name", "total_cost", "clicks", "matched_rows",
+    "deals_matched", "attributed_revenue", "unmatched",
+)
+
+
+def campaign_spend_coverage(attribution: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Every campaign with the attribution rows, deals and revenue that reached it.
+
+    The KPI report only holds campaigns some touch matched, so spend that no
+    touch reached is invisible there. This lists each campaign row of both
+    platforms with ``matched_rows`` (attribution rows carrying its platform and
+    id), ``deals_matched`` (distinct deals among them), ``attributed_revenue``
+    (their summed shares) and ``unmatched`` (no row reached it). Counts are 0
+    and revenue 0.0 for an unmatched campaign.
+
+    The attribution rows are reduced per (platform, campaign id) before they
+    meet the campaign table, so only one row per campaign is joined.
+    """
+    reached = (matched_touches(attribution)
+               .groupBy("ad_platform", "campaign_id")
+               .agg(F.count(F.lit(1)).alias("__rows"),
+                    F.count_distinct("deal_id").alias("__deals"),
+                    exact_sum_as_double("revenue_attributed").alias("__revenue")))
+    spend = campaigns.select("ad_platform", "campaign_id", "campaign_name", "total_cost", "clicks")
+    joined = null_safe_join(spend, reached, ["ad_platform", "campaign_id"], how="left")
+    return joined.select(
+        "ad_platform", "campaign_id", "campaign_name", "total_cost", "clicks",
+        F.coalesce(F.col("__rows"), F.lit(0)).cast("long").alias("matched_rows"),
+        F.coalesce(F.col("__deals"), F.lit(0)).cast("long").alias("deals_matched"),
+        F.coalesce(F.col("__revenue"), F.lit(0.0)).alias("attributed_revenue"),
+        F.col("__rows").isNull().alias("unmatched"))

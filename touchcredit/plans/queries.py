@@ -13,6 +13,7 @@ from touchcredit.functions.expressions import classify_touch as touch_category_o
 from touchcredit.functions.expressions import event_date as event_date_of
 from touchcredit.operators import campaigns as campaign_ops
 from touchcredit.operators import journey as journey_ops
+from touchcredit.operators import kpis as kpi_ops
 from touchcredit.operators import ordering
 from touchcredit.operators import quality
 from touchcredit.operators import revenue as revenue_ops
@@ -238,6 +239,12 @@ def campaign_kpis(spark: SparkSession, location: str) -> DataFrame:
     return _chain(spark, location).campaign_kpis
 
 
+def campaign_spend_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """Each campaign of both platforms with the touches, deals and revenue that reached it."""
+    chain = _chain(spark, location)
+    return kpi_ops.campaign_spend_coverage(chain.revenue_attribution, chain.campaigns)
+
+
 def campaign_kpis_by_id(spark: SparkSession, location: str) -> DataFrame:
     """Campaign KPIs with campaigns matched by the event's campaign id."""
     return _chain(spark, location, DEFAULT_OPTIONS.with_changes(campaign_match="campaign_id")).campaign_kpis

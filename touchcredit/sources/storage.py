@@ -34,7 +34,10 @@ def workspace(spark: SparkSession, job: str, inputs: str) -> str:
     The same job over the same inputs always maps to the same folder, which is
     what makes a rerun or a restart after a stop land on the same tables.
     """
-    tag = hashlib.sha1(os.path.abspath(inputs).encode("utf-8")).hexdigest()[:12]
+    # A URI (s3a://, hdfs://, abfss://) names the same place from every host;
+    # only a bare local path is made absolute.
+    canonical = inputs.rstrip("/") if "://" in inputs else os.path.abspath(inputs)
+    tag = hashlib.sha1(canonical.encode("utf-8")).hexdigest()[:12]
     return f"{storage_root(spark)}/touchcredit/{job}-{tag}"
 
 
