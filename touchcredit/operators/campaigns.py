@@ -91,6 +91,16 @@ def match_campaigns_by_name(journey: DataFrame, campaigns: DataFrame,
     ad_rows = matches.select(F.col("traffic_source_source").alias("__matched_source"),
                              "ad_platform", "campaign_id", "campaign_name",
                              F.col("total_cost").alias("total_cost_campaign"), "cost_per_click")
+    # The join key, the traffic source, has only a handful of values, so a
+    # shuffle join would send each source's rows to one task. With a known
+    # domain the match table holds at most (domain size x campaigns) rows and
+    # is broadcast after its size is checked (a count over the campaign table
+    # only). Beyond the bound, or when the sources come from the journey itself
+    # (counting them would compute the journey an extra time), the join is
+    # left to adaptive execution, which broadcasts a small side at run time or
+    # splits skewed partitions.
+    if source_domain is not None:
+        ad_rows = bounded_broadcast(ad_rows)
     joined = journey.drop("campaign_name").join(
         ad_rows, F.col("traffic_source_source") == F.col("__matched_source"), "left")
     return joined.select(*COSTED_JOURNEY_COLUMNS)
@@ -100,12 +110,13 @@ def match_campaigns_by_id(journey: DataFrame, campaigns: DataFrame) -> DataFrame
     """Left-join each journey row to the campaigns whose id equals its event's campaign id.
 
     A NULL id matches nothing; an id on both platforms matches both rows. The
-    campaign side is broadcast only when adaptive execution measures it below
-    the broadcast threshold; otherwise both sides shuffle on the id.
+    campaign table is broadcast after its size is checked, so the journey is
+    not shuffled at all (its offline rows, all with a NULL id, would otherwise
+    share one shuffle partition); beyond the bound both sides shuffle on the id.
     """
     ads = _ad_side(campaigns).withColumnRenamed("campaign_id", "__ad_campaign_id")
     joined = journey.drop("campaign_name").join(
-        ads, F.col("touch_campaign_id") == F.col("__ad_campaign_id"), "left")
+        bounded_broadcast(ads), F.col("touch_campaign_id") == F.col("__ad_campaign_id"), "left")
     return joined.withColumnRenamed("__ad_campaign_id", "campaign_id").select(*COSTED_JOURNEY_COLUMNS)
 
 
