@@ -10,9 +10,10 @@ exactly-once. The current table is the version of the highest batch id.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchcredit.operators.staging import stage_events
 from touchcredit.sources.reader import read_source
@@ -38,16 +39,23 @@ def merge_micro_batch(batch: DataFrame, batch_id: int, root: str, base_path: str
     write_table(upsert_by_key(existing, incoming, "event_id"), version_path(root, batch_id))
 
 
+_VERSION_DIR = re.compile(rf"/{VERSION_COLUMN}=(\d+)/")
+
+
 def current_version(spark: SparkSession, root: str, base_path: str) -> DataFrame:
-    """The table as of the highest merged batch, or the first build if none merged yet."""
+    """The table as of the highest merged batch, or the first build if none merged yet.
+
+    The version numbers are read from the folder listing of the versions
+    (file names only), so finding the latest one scans no table data.
+    """
     try:
-        versions = spark.read.parquet(f"{root}/versions")
+        files = spark.read.parquet(f"{root}/versions").inputFiles()
     except AnalysisException:
         return read_table(spark, base_path)
-    latest = versions.agg(F.max(VERSION_COLUMN)).first()[0]
-    if latest is None:
+    numbers = [int(m.group(1)) for m in map(_VERSION_DIR.search, files) if m]
+    if not numbers:
         return read_table(spark, base_path)
-    return read_table(spark, version_path(root, latest))
+    return read_table(spark, version_path(root, max(numbers)))
 
 
 def stream_upsert_events(spark: SparkSession, location: str) -> DataFrame:
