@@ -97,8 +97,12 @@ def deal_journey(windows: DataFrame, touchpoints: DataFrame, keep_offline: bool
                  & (F.col("event_date") >= F.col("window_floor")))
     matched = touches.join(deals, in_window, "inner").select(*JOURNEY_COLUMNS)
 
-    matched_deals = matched.select("contact_id", "deal_rank").distinct()
-    unmatched = windows.join(matched_deals, on=["contact_id", "deal_rank"], how="left_anti")
+    # A deal is offline when none of its blocks meets a touch. The semi-join
+    # stops at the first touch of a block, so a contact with very many touches
+    # costs no more than one match per deal block here.
+    reached = (deals.join(touches, in_window, "left_semi")
+               .select(F.col("__deal_contact").alias("contact_id"), "deal_rank"))
+    unmatched = windows.join(reached, on=["contact_id", "deal_rank"], how="left_anti")
     null_string = F.lit(None).cast("string")
     offline = unmatched.select(
         (F.col("contact_id") if keep_offline else F.lit(None).cast("long")).alias("contact_id"),
