@@ -94,3 +94,24 @@ def assert_same_rows(actual_rows, expected_rows, label=""):
         extra = list((a - e).elements())[:5]
         raise AssertionError(f"{label}: {sum(a.values())} rows vs {sum(e.values())} expected;\n"
                              f"missing {missing}\nextra {extra}")
+
+
+def assert_same_rows_up_to_ties(actual, expected_result, ordinal, tie_columns, label=""):
+    """Equality when rows tied in their ordering may take their positions in either order.
+
+    ``actual`` is a DataFrame and ``expected_result`` a DuckDB result with the
+    same columns. Rows are compared without ``ordinal``; then the ordinals are
+    compared per tie class, identified by ``tie_columns``, which a swap of tied
+    rows leaves unchanged.
+    """
+    columns = actual.columns
+    expected_columns = [d[0] for d in expected_result.description]
+    expected = expected_result.fetchall()
+    keep = [i for i, c in enumerate(columns) if c != ordinal]
+    assert_same_rows([tuple(r[i] for i in keep) for r in actual.collect()],
+                     [tuple(r[expected_columns.index(columns[i])] for i in keep) for r in expected],
+                     f"{label} without {ordinal}")
+    tie = [*tie_columns, ordinal]
+    assert_same_rows(actual.select(*tie).collect(),
+                     [tuple(r[expected_columns.index(c)] for c in tie) for r in expected],
+                     f"{label} {ordinal} per tie class")

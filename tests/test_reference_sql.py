@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.conftest import assert_same_rows, duck_for
+from tests.conftest import assert_same_rows, assert_same_rows_up_to_ties, duck_for
 from touchcredit.plans import queries as Q
 from touchcredit.plans import reference_sql as R
 
@@ -67,13 +67,40 @@ def test_query_matches_reference_sql(spark, sf001, name):
     assert_same_rows(actual.collect(), expected, name)
 
 
-@pytest.mark.parametrize("name", ["campaign_kpis", "campaign_kpis_corrected", "deal_journey",
-                                  "revenue_attribution", "validate_increment", "contact_touchpoints",
-                                  "campaign_spend_coverage"])
+# Queries whose ordinal counts rows ordered by (timestamp, event id). The odd
+# tables repeat event ids with equal timestamps, and such tied rows may take
+# their consecutive positions in either order; the ordinal is then checked per
+# tie class (the columns a swap of tied rows leaves unchanged).
+_SESSION_TIES = ("touch_order", ["user_id", "session_id", "event_timestamp", "event_id"])
+_CONTACT_TIES = ("touchpoint_order", ["contact_id", "event_date"])
+_DEAL_TIES = ("touchpoint_order", ["contact_id", "deal_id", "event_date"])
+TIE_TOLERANT = {
+    "marketing_touchpoints": _SESSION_TIES,
+    "sort_touchpoints": _SESSION_TIES,
+    "session_touch_order": _SESSION_TIES,
+    "contact_touchpoints": _CONTACT_TIES,
+    "contact_touchpoints_all_platforms": _CONTACT_TIES,
+    "sort_contact_touchpoints": _CONTACT_TIES,
+    "deal_journey": _DEAL_TIES,
+    "deal_journey_keep_offline": _DEAL_TIES,
+    "sort_journey": _DEAL_TIES,
+    "journey_with_cost": _DEAL_TIES,
+    "journey_with_cost_by_id": _DEAL_TIES,
+    "revenue_attribution": _DEAL_TIES,
+    "revenue_attribution_corrected": _DEAL_TIES,
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
 def test_odd_rows_match_reference_sql(spark, odd_dir, name):
     actual = getattr(Q, name)(spark, odd_dir)
-    expected = duck_for(odd_dir).execute(CASES[name]).fetchall()
-    assert_same_rows(actual.collect(), expected, name)
+    result = duck_for(odd_dir).execute(CASES[name])
+    assert actual.columns == [d[0] for d in result.description]
+    if name in TIE_TOLERANT:
+        ordinal, tie_columns = TIE_TOLERANT[name]
+        assert_same_rows_up_to_ties(actual, result, ordinal, tie_columns, name)
+    else:
+        assert_same_rows(actual.collect(), result.fetchall(), name)
 
 
 STORING_CASES = {
