@@ -37,3 +37,15 @@ def test_unused_ordinal_is_pruned(spark, sf001):
     events = classify_events(read_source(spark, "ga4_events", sf001))
     plan = _plan(session_touch_order(events).select("event_id", "source_type"))
     assert "Window" not in plan and "Join" not in plan
+
+
+def test_source_join_broadcasts_the_checked_match_table(spark, sf001):
+    plan = _plan(Q.journey_with_cost(spark, sf001))
+    joins = [line for line in plan.splitlines() if "__matched_source" in line and "Join" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
+def test_campaign_id_join_broadcasts_the_checked_campaign_table(spark, sf001):
+    plan = _plan(Q.journey_with_cost_by_id(spark, sf001))
+    joins = [line for line in plan.splitlines() if "__ad_campaign_id" in line and "Join" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
