@@ -42,3 +42,17 @@ def test_sorted_outputs_are_in_order(spark, sf001):
     assert keys == sorted(keys)
     rows = Q.sort_contact_touchpoints(spark, sf001).select("contact_id", "touchpoint_order").collect()
     assert [tuple(r) for r in rows] == sorted(tuple(r) for r in rows)
+
+
+@pytest.mark.parametrize("name", ["campaign_kpis", "deal_windows", "event_date"])
+def test_results_do_not_depend_on_session_time_zone(spark, odd_dir, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "Pacific/Kiritimati", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(getattr(Q, name)(spark, odd_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    for other in results[1:]:
+        assert_same_rows(other, results[0], name)
