@@ -99,7 +99,10 @@ def attach_group_totals(df: DataFrame, by: Sequence[str], totals: Sequence[Colum
     """Add per-group aggregates to every row of ``df``; NULL keys form one group.
 
     Equivalent to aggregate windows over ``by`` but computed as a grouped
-    aggregation, combined map-side, joined back on the key.
+    aggregation, combined map-side, joined back on the key. Grouping on the
+    same struct key the join uses lets the join reuse the aggregation's
+    partitioning instead of shuffling the totals a second time.
     """
-    grouped = df.groupBy(*by).agg(*totals)
-    return null_safe_join(df, grouped, list(by), how="left")
+    keyed = df.withColumn(_KEY, group_key(by))
+    grouped = keyed.groupBy(_KEY).agg(*totals)
+    return keyed.join(grouped, on=_KEY, how="left").drop(_KEY)
