@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 #: Words whose ids a Python worker remembers before it starts afresh, and the longest of them.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 CACHED_LENGTH = 48
 #: Token pairs whose compatibility a worker remembers.
-CACHED_PAIRS = 1_000_000
+CACHED_PAIRS = 400_000
 #: Characters of a text that are split into words at a time.
 _SLICE = 1 << 20
+#: Rows that are encoded or decoded at a time.
+_ROWS = 256
 _NEVER = float("inf")
 
 
@@ -189,9 +191,11 @@ class Encoder:
             at = cut
         return b"".join(out)
 
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join(map(self.model.surface.__getitem__, ids)).decode("utf-8", "replace")
-        return text.removeprefix(" ")
+
+def decode_ids(ids: np.ndarray, surface: list[bytes]) -> str:
+    """The text that ids stand for, without the space that encoding puts in front."""
+    parts = [b"".join(map(surface.__getitem__, ids[at: at + _SLICE].tolist())) for at in range(0, len(ids), _SLICE)]
+    return b"".join(parts).decode("utf-8", "replace").removeprefix(" ")
 
 
 @lru_cache(maxsize=2)
@@ -199,6 +203,11 @@ def _encoder(path: str) -> Encoder:
     return Encoder(PieceModel(path))
 
 
+@lru_cache(maxsize=2)
+def _surface(path: str) -> list[bytes]:
+    return PieceModel(path).surface
+
+
 def _model_file(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -214,7 +223,7 @@ def encode_texts(documents: DataFrame, model_file: str | None = None) -> DataFra
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(path)
-        for batch in batches:
+        for batch in (whole.slice(at, _ROWS) for whole in batches for at in range(0, whole.num_rows, _ROWS)):
             packed = [encoder.encode(t or "") for t in batch["text"].to_pylist()]
             offsets = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(offsets, pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(packed))]))
@@ -229,10 +238,11 @@ def decode_texts(encoded: DataFrame, model_file: str | None = None) -> DataFrame
     path = _model_file(model_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(path)
-        for batch in batches:
-            texts = [encoder.decode(ids or []) for ids in (batch["ids"][i].as_py() for i in range(batch.num_rows))]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
+        surface = _surface(path)
+        for batch in (whole.slice(at, _ROWS) for whole in batches for at in range(0, whole.num_rows, _ROWS)):
+            ids = [row.values.to_numpy() if row.is_valid else np.zeros(0, dtype=np.int32) for row in batch["ids"]]
+            texts = pa.array([decode_ids(row, surface) for row in ids], pa.string())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], texts], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded string")
 
