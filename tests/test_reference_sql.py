@@ -8,8 +8,14 @@ from tests.conftest import assert_same_rows, assert_same_rows_up_to_ties, duck_f
 from touchcredit.plans import queries as Q
 from touchcredit.plans import reference_sql as R
 
+def _query(name):
+    from touchcredit.plans import refresh
+    return getattr(Q, name, None) or getattr(refresh, name)
+
+
 CASES = {
     "read_events": R.READ_EVENTS_SQL,
+    "contact_touch_fanout": R.CONTACT_TOUCH_FANOUT_SQL,
     "stage_events": R.STAGE_EVENTS_SQL,
     "stage_contacts": R.STAGE_CONTACTS_SQL,
     "stage_deals": R.STAGE_DEALS_SQL,
@@ -58,7 +64,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_reference_sql(spark, sf001, name):
-    actual = getattr(Q, name)(spark, sf001)
+    actual = _query(name)(spark, sf001)
     con = duck_for(sf001)
     result = con.execute(CASES[name])
     expected_columns = [d[0] for d in result.description]
@@ -93,7 +99,7 @@ TIE_TOLERANT = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_odd_rows_match_reference_sql(spark, odd_dir, name):
-    actual = getattr(Q, name)(spark, odd_dir)
+    actual = _query(name)(spark, odd_dir)
     result = duck_for(odd_dir).execute(CASES[name])
     assert actual.columns == [d[0] for d in result.description]
     if name in TIE_TOLERANT:

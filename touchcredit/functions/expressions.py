@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from touchcredit.options import SOURCE_TYPE_RULES, TOUCH_CATEGORY_RULES
 
 MILLIS_PER_DAY = 86_400_000
+# Days since 1970-01-01 of the first and last date there is: 0001-01-01 and 9999-12-31.
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
 
 
 def col_of(c: str | Column) -> Column:
@@ -65,15 +67,18 @@ def epoch_day_of_millis(millis: str | Column) -> Column:
     Pure integer arithmetic, so it does not depend on the session time zone.
     """
     m = col_of(millis)
-    return ((m - F.pmod(m, F.lit(MILLIS_PER_DAY))) / F.lit(MILLIS_PER_DAY)).cast("int")
+    day = F.lit(MILLIS_PER_DAY)
+    return F.call_function("div", m - F.pmod(m, day), day)
 
 
 def event_date(millis: str | Column = "event_timestamp") -> Column:
     """UTC calendar date of an epoch-millisecond timestamp, taken literally.
 
-    A value recorded in seconds is not repaired; NULL stays NULL.
+    A value recorded in seconds is not repaired; NULL stays NULL, and so does a
+    value that lies outside the years 1 to 9999, which no date can hold.
     """
-    return F.date_from_unix_date(epoch_day_of_millis(millis))
+    day = epoch_day_of_millis(millis)
+    return F.when(day.between(FIRST_DAY, LAST_DAY), F.date_from_unix_date(day.try_cast("int")))
 
 
 def is_won(stage: str | Column = "deal_stage", won_stage: str = "closed_won") -> Column:

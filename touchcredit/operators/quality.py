@@ -73,8 +73,8 @@ def shared_client_ids(contacts: DataFrame, events: DataFrame) -> DataFrame:
     """Client ids held by two or more distinct contacts, with the identity-join fan-out.
 
     ``contacts``/``contact_rows`` count holders; ``events`` counts the events of
-    the id, and ``pairs`` the rows it adds to the identity join. Only events of
-    the shared ids are counted, after a semi-join against them.
+    the id, and ``pairs`` the rows it adds to the identity join. Events are
+    counted per client id before the join, so a very busy id is one row there.
     """
     shared = (contacts.where(F.col("ga_user_id").isNotNull())
               .groupBy("ga_user_id")
@@ -82,7 +82,7 @@ def shared_client_ids(contacts: DataFrame, events: DataFrame) -> DataFrame:
                    F.count(F.lit(1)).alias("contact_rows"))
               .where(F.col("contacts") >= 2))
     event_counts = (events.select(F.col("user_id").alias("ga_user_id"))
-                    .join(shared.select("ga_user_id"), on="ga_user_id", how="left_semi")
+                    .where(F.col("user_id").isNotNull())
                     .groupBy("ga_user_id").agg(F.count(F.lit(1)).alias("events")))
     return (shared.join(event_counts, on="ga_user_id", how="left")
             .select("ga_user_id", "contacts", "contact_rows",

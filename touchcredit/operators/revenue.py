@@ -64,7 +64,9 @@ def revenue_attribution(costed: DataFrame, revenue_grain: str = "touch") -> Data
     """
     shared = touches_per_deal(costed).withColumn("revenue_attributed", linear_share())
     aov = contact_order_value(costed, revenue_grain)
-    flagged = (shared.join(aov, on="contact_id", how="left")
+    # Joined on a struct of the key so that a contact with very many rows can be split; see attach_group_totals.
+    aov = aov.select(F.struct("contact_id").alias("__contact"), "total_aov")
+    flagged = (shared.join(aov, on=F.struct(shared["contact_id"]) == aov["__contact"], how="left")
                .withColumn("is_offline", F.col("ad_platform").isNull().cast("int")))
     return flagged.select(*ATTRIBUTION_COLUMNS)
 

@@ -99,10 +99,13 @@ def attach_group_totals(df: DataFrame, by: Sequence[str], totals: Sequence[Colum
     """Add per-group aggregates to every row of ``df``; NULL keys form one group.
 
     Equivalent to aggregate windows over ``by`` but computed as a grouped
-    aggregation, combined map-side, joined back on the key. Grouping on the
-    same struct key the join uses lets the join reuse the aggregation's
-    partitioning instead of shuffling the totals a second time.
+    aggregation, combined map-side, joined back on the key. The totals are
+    grouped on the plain columns and joined on a struct of them, so the join
+    shuffles both sides itself; adaptive execution can then split a key that
+    holds many rows, which it cannot where the join reuses the aggregation's
+    partitioning.
     """
     keyed = df.withColumn(_KEY, group_key(by))
-    grouped = keyed.groupBy(_KEY).agg(*totals)
+    grouped = df.groupBy(*by).agg(*totals)
+    grouped = grouped.select(group_key(by).alias(_KEY), *[c for c in grouped.columns if c not in by])
     return keyed.join(grouped, on=_KEY, how="left").drop(_KEY)

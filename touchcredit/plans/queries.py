@@ -16,6 +16,7 @@ from touchcredit.operators import journey as journey_ops
 from touchcredit.operators import kpis as kpi_ops
 from touchcredit.operators import ordering
 from touchcredit.operators import quality
+from touchcredit.operators import reports
 from touchcredit.operators import revenue as revenue_ops
 from touchcredit.operators import touchpoints as touch_ops
 from touchcredit.options import CORRECTED_OPTIONS, DEFAULT_OPTIONS, AttributionOptions
@@ -35,31 +36,6 @@ def read_events(spark: SparkSession, location: str) -> DataFrame:
     return read_source(spark, "ga4_events", location)
 
 
-def stage_events(spark: SparkSession, location: str) -> DataFrame:
-    """Staged web events: raw columns, no cleaning or deduplication."""
-    return _chain(spark, location).staged.events
-
-
-def stage_contacts(spark: SparkSession, location: str) -> DataFrame:
-    """Staged CRM contacts with the creation timestamp renamed."""
-    return _chain(spark, location).staged.contacts
-
-
-def stage_deals(spark: SparkSession, location: str) -> DataFrame:
-    """Staged CRM deals with close time and amount renamed and the won flag."""
-    return _chain(spark, location).staged.deals
-
-
-def stage_google_ads(spark: SparkSession, location: str) -> DataFrame:
-    """Google campaign spend with cost per click and a USD tag."""
-    return _chain(spark, location).staged.google_ads
-
-
-def stage_linkedin_ads(spark: SparkSession, location: str) -> DataFrame:
-    """LinkedIn campaign spend with cost per click and a USD tag."""
-    return _chain(spark, location).staged.linkedin_ads
-
-
 def union_ad_platforms(spark: SparkSession, location: str) -> DataFrame:
     """Both platforms' campaigns in one table tagged by platform."""
     return _chain(spark, location).campaigns
@@ -293,3 +269,12 @@ def validate_increment(spark: SparkSession, location: str) -> DataFrame:
         out = out.unionByName(p)
     return out
 
+
+def contact_touch_fanout(spark: SparkSession, location: str) -> DataFrame:
+    """Per contact, its stitched touches before and after the paid filter, and who shares its client id."""
+    return reports.contact_touch_fanout(read_source(spark, "hubspot_contacts", location), read_source(spark, "ga4_events", location))
+
+
+def channel_funnel(spark: SparkSession, location: str) -> DataFrame:
+    """Per traffic source and medium, how many sessions land, engage, convert and purchase."""
+    return reports.channel_funnel(read_source(spark, "ga4_events", location))

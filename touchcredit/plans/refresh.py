@@ -122,8 +122,10 @@ def merge_batch(spark: SparkSession, existing_path: str, batch: DataFrame, key:
                 out_path: str, quarantine_path: str) -> str:
     """Merge a staged batch into the stored table at ``existing_path``; write result and quarantine.
 
-    The merged table goes to ``out_path``, never to the folder being read.
+    The merged table goes to ``out_path``, which must not be the folder being read.
     """
+    if out_path.rstrip("/") == existing_path.rstrip("/"):
+        raise ValueError(f"{out_path} holds the table that is merged into; write each run to a folder of its own")
     existing = read_table(spark, existing_path)
     write_table(quarantined_rows(batch, key, batch_name), quarantine_path)
     write_table(upsert_by_key(existing, batch, key), out_path)
@@ -135,27 +137,29 @@ def refresh_staged(spark: SparkSession, current: StoredTables, batches: dict[str
     """Merge staged batches into the stored keyed tables, writing a new set under ``root``.
 
     ``batches`` maps a stored table name to its staged incoming batch. Tables
-    without a batch keep their current location; ad tables are replaced in full
-    when ``raw_ads`` is given.
+    without a batch keep their current location; ad tables are stored anew when
+    ``raw_ads`` is given. ``root`` is a folder of this run alone: the run can then
+    be repeated, or restarted after a stop, and ends in the same state.
     """
     merged = dict(current.keyed())
     for table, batch_name, key in KEYED:
         if table in batches:
             merged[table] = merge_batch(spark, current.keyed()[table], batches[table], key, batch_name,
                                         f"{root}/merged/{table}", f"{root}/quarantine/{batch_name}")
+    ads = current
     if raw_ads is not None:
-        store_ad_tables(raw_ads, current)
+        ads = StoredTables.under(root)
+        store_ad_tables(raw_ads, ads)
     return StoredTables(events=merged["ga4_events"], contacts=merged["hubspot_contacts"],
-                        deals=merged["hubspot_deals"], google_ads=current.google_ads,
-                        linkedin_ads=current.linkedin_ads)
+                        deals=merged["hubspot_deals"], google_ads=ads.google_ads, linkedin_ads=ads.linkedin_ads)
 
 
 def read_staged_batches(spark: SparkSession, location: str,
-                        options: AttributionOptions = DEFAULT_OPTIONS) -> dict[str, DataFrame]:
-    """The three incoming batches under ``location``, staged like their tables."""
+                        options: AttributionOptions = DEFAULT_OPTIONS, prefix: str = "") -> dict[str, DataFrame]:
+    """The three incoming batches under ``location``, staged like their tables; ``prefix`` precedes their names."""
     out = {}
     for table, batch_name, _ in KEYED:
-        raw = read_source(spark, batch_name, location)
+        raw = read_source(spark, prefix + batch_name, location)
         out[table] = (staging.stage_deals(raw, options.won_stage) if table == "hubspot_deals"
                       else STAGERS[table](raw))
     return out
@@ -171,6 +175,54 @@ def incremental_refresh(spark: SparkSession, location: str,
     return AttributionChain(refreshed.read(spark), options).campaign_kpis
 
 
+def successive_refreshes(spark: SparkSession, location: str,
+                         options: AttributionOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Build, then merge two sets of batches in turn; campaign KPIs after every run, with its number.
+
+    Every run reads what the run before stored and writes to its own folder.
+    """
+    root = workspace(spark, "successive", location)
+    raw = RawSources.read(spark, location)
+    state = store_first_build(raw, StoredTables.under(f"{root}/run=0"), options)
+    kpis = AttributionChain(state.read(spark), options).campaign_kpis.withColumn("run", F.lit(0))
+    for run, prefix in enumerate(("", "next_"), start=1):
+        state = refresh_staged(spark, state, read_staged_batches(spark, location, options, prefix), raw, f"{root}/run={run}")
+        kpis = kpis.unionByName(AttributionChain(state.read(spark), options).campaign_kpis.withColumn("run", F.lit(run)))
+    return kpis.select("run", *[c for c in kpis.columns if c != "run"])
+
+
+def store_staged(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """Stage one raw source, store it in full under the workspace of ``location``, and return the stored rows."""
+    stage = STAGERS.get(table, staging.stage_ads)
+    path = f"{workspace(spark, 'staged', location)}/{table}"
+    return read_table(spark, write_table(stage(read_source(spark, table, location)), path))
+
+
+def stage_events(spark: SparkSession, location: str) -> DataFrame:
+    """Stored staged web events: raw columns, no cleaning or deduplication."""
+    return store_staged(spark, location, "ga4_events")
+
+
+def stage_contacts(spark: SparkSession, location: str) -> DataFrame:
+    """Stored staged CRM contacts with the creation timestamp renamed."""
+    return store_staged(spark, location, "hubspot_contacts")
+
+
+def stage_deals(spark: SparkSession, location: str) -> DataFrame:
+    """Stored staged CRM deals with close time and amount renamed and the won flag."""
+    return store_staged(spark, location, "hubspot_deals")
+
+
+def stage_google_ads(spark: SparkSession, location: str) -> DataFrame:
+    """Stored Google campaign spend with cost per click and a USD tag."""
+    return store_staged(spark, location, "google_ads")
+
+
+def stage_linkedin_ads(spark: SparkSession, location: str) -> DataFrame:
+    """Stored LinkedIn campaign spend with cost per click and a USD tag."""
+    return store_staged(spark, location, "linkedin_ads")
+
+
 def upsert_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Merge one table's incoming batch into its first-build staged rows; returns the stored result."""
     batch_name, key = next((b, k) for t, b, k in KEYED if t == table)
@@ -215,12 +267,11 @@ DECLARED_CHECKS = (
 
 
 def run_data_tests(spark: SparkSession, location: str) -> DataFrame:
-    """The declared checks over the staged models and the starter models, one row each."""
-    staged = StagedTables.from_raw(RawSources.read(spark, location))
+    """The declared checks over the stored staged tables and the starter models, one row each."""
     starter = literal_rows(spark)
     tables = {
-        "stage_events": staged.events,
-        "stage_contacts": staged.contacts,
+        "stage_events": stage_events(spark, location),
+        "stage_contacts": stage_contacts(spark, location),
         "literal_rows": starter,
         "filter_by_id": filter_by_id(starter, 1),
     }

@@ -87,3 +87,8 @@ ENTITY_KEYS: dict[str, str] = {
     "hubspot_contacts": "contact_id",
     "hubspot_deals": "deal_id",
 }
+
+#: The batch after each incoming batch has the same columns.
+for _name in [n for n in SOURCE_SCHEMAS if n.endswith("_increment")]:
+    SOURCE_SCHEMAS[f"next_{_name}"] = SOURCE_SCHEMAS[_name]
+    OPTIONAL_COLUMNS[f"next_{_name}"] = OPTIONAL_COLUMNS.get(_name, frozenset())

@@ -22,7 +22,9 @@ def storage_root(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        # Spark adds a folder of its own per session to the one that setCheckpointDir was given.
+        session_folder = spark.sparkContext.getCheckpointDir()
+        configured = session_folder and os.path.dirname(session_folder.rstrip("/"))
     if not configured:
         raise RuntimeError("spark.checkpoint.dir is not set; stored tables need a shared folder")
     return configured.rstrip("/")

@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchcredit.functions.expressions import classify_source, classify_touch, event_date
+from touchcredit.sources.reader import read_source
 from touchcredit.sources.schemas import RAW_EVENTS
 from touchcredit.sources.storage import workspace
 
+EVENT_SOURCES = ("ga4_events", "ga4_events_increment")
+
 STAGED_STREAM_SCHEMA = T.StructType(RAW_EVENTS.fields + [
     T.StructField("source_type", T.StringType(), True),
     T.StructField("touch_category", T.StringType(), True),
@@ -74,18 +77,18 @@ def append_new_rows(batch: DataFrame, table_path: str) -> None:
     fresh.write.mode("append").partitionBy("event_date").parquet(table_path)
 
 
-def start_event_staging(spark: SparkSession, source_dir: str, file_glob: str, table_path: str,
+def start_event_staging(spark: SparkSession, sources: str, table_path: str,
                         checkpoint_path: str, files_per_trigger: int = 1):
     """Start the streaming query; returns the running ``StreamingQuery``.
 
-    Processes every file available now, then stops; rerun it to pick up
+    ``sources`` is a path with wildcards that names Parquet files or folders of
+    them. Processes every file available now, then stops; rerun it to pick up
     files that arrived since.
     """
     ensure_table(spark, table_path)
     arriving = (spark.readStream.schema(RAW_EVENTS)
-                .option("pathGlobFilter", file_glob)
                 .option("maxFilesPerTrigger", files_per_trigger)
-                .parquet(source_dir))
+                .parquet(sources))
     return (arriving.writeStream
             .foreachBatch(lambda df, _batch_id: append_new_rows(df, table_path))
             .option("checkpointLocation", checkpoint_path)
@@ -97,6 +100,9 @@ def stream_stage_events(spark: SparkSession, location: str) -> DataFrame:
     """Stream ``ga4_events`` and then ``ga4_events_increment`` into the staged table; return it."""
     root = workspace(spark, "stream-stage-events", location)
     table_path = f"{root}/staged_events"
-    query = start_event_staging(spark, location, "ga4_events*.parquet", table_path, f"{root}/_checkpoint")
+    for name in EVENT_SOURCES:
+        read_source(spark, name, location)  # a missing or mistyped required column ends the job here
+    sources = f"{location}/{{{','.join(EVENT_SOURCES)}}}.parquet"
+    query = start_event_staging(spark, sources, table_path, f"{root}/_checkpoint")
     query.awaitTermination()
     return read_staged(spark, table_path).select(*(f.name for f in STAGED_STREAM_SCHEMA.fields))

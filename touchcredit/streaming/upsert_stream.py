@@ -1,6 +1,6 @@
 """Keep the staged event table current by merging arriving event batches by event_id.
 
-Each micro-batch is one incoming batch: its NULL and conflicting keys are
+Everything that has arrived since the last run is one micro-batch and one incoming batch: its NULL and conflicting keys are
 quarantined and its usable rows replace the stored rows of their event_id.
 Micro-batch ``n`` reads table version ``n - 1`` (the first build for ``n = 0``)
 and writes version ``n`` to a folder of its own, so a micro-batch replayed
@@ -63,10 +63,9 @@ def stream_upsert_events(spark: SparkSession, location: str) -> DataFrame:
     root = workspace(spark, "stream-upsert-events", location)
     base_path = f"{root}/base"
     write_table(stage_events(read_source(spark, "ga4_events", location)), base_path)
+    read_source(spark, "ga4_events_increment", location)  # a missing or mistyped required column ends the job here
     arriving = (spark.readStream.schema(RAW_EVENTS)
-                .option("pathGlobFilter", "ga4_events_increment*.parquet")
-                .option("maxFilesPerTrigger", 1)
-                .parquet(location))
+                .parquet(f"{location}/{{ga4_events_increment}}.parquet"))
     query = (arriving.writeStream
              .foreachBatch(lambda df, batch_id: merge_micro_batch(df, batch_id, root, base_path))
              .option("checkpointLocation", f"{root}/_checkpoint")
