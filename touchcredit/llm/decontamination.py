@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.llm.words import Words, find_words, mix
+from touchcredit.llm.words import Words, find_words, in_slices, mix
 
 #: Words a copied stretch must have (a shorter item counts as a whole), and the share of them that must agree.
 MIN_WORDS = 13
@@ -136,10 +136,11 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _leaking(block: _Benchmark) -> Callable[[Column], Column]:
     @F.arrow_udf("boolean")
     def leaking(texts: pa.Array) -> pa.Array:
-        found = np.zeros(len(texts), dtype=bool)
-        for at in range(0, len(texts), 1000):
-            for leak in block.leaks(find_words(texts.slice(at, 1000), lower=True)):
+        found, at = np.zeros(len(texts), dtype=bool), 0
+        for rows in in_slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
+            for leak in block.leaks(find_words(rows["text"], lower=True)):
                 found[at + leak[0]] = True
+            at += rows.num_rows
         return pa.array(found)
     return leaking
 
@@ -155,12 +156,11 @@ def _blocks(benchmark: DataFrame) -> Iterator[_Benchmark]:
 
 def _search(texts: DataFrame, block: _Benchmark) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in (batch.slice(at, 1000) for at in range(0, batch.num_rows, 1000)):
-                found = list(block.leaks(find_words(rows["text"], lower=True)))
-                columns = [pa.array([x[k] for x in found], pa.int64()) for k in range(5)]
-                yield pa.RecordBatch.from_arrays([rows["doc_id"].take(columns[0]), *columns[1:]],
-                                                 ["doc_id", "item_id", "first_word", "n_words", "n_equal"])
+        for rows in in_slices(batches):
+            found = list(block.leaks(find_words(rows["text"], lower=True)))
+            columns = [pa.array([x[k] for x in found], pa.int64()) for k in range(5)]
+            yield pa.RecordBatch.from_arrays([rows["doc_id"].take(columns[0]), *columns[1:]],
+                                             ["doc_id", "item_id", "first_word", "n_words", "n_equal"])
 
     return texts.mapInArrow(search, LEAKS)
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.llm import exchange
 from touchcredit.llm.components import connected_components
-from touchcredit.llm.words import find_words, mix
+from touchcredit.llm.words import find_words, in_slices, mix
 from touchcredit.llm.workspace import shared_folder
 
 SHINGLE_WORDS = 3
@@ -160,12 +160,11 @@ def _links(table: pa.Table) -> pa.Table:
 def _signatures(texts: DataFrame) -> DataFrame:
     """id, size and node (hash of the shingle set) of every row."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in (batch.slice(at, 500) for at in range(0, batch.num_rows, 500)):
-                owner, keys = shingle_sets(rows["text"])
-                size = np.bincount(owner, minlength=rows.num_rows)
-                node = set_hashes(owner, keys, rows.num_rows).view(np.int64)
-                yield pa.RecordBatch.from_arrays([rows["id"], pa.array(size, pa.int64()), pa.array(node)], ["id", "size", "node"])
+        for rows in in_slices(batches):
+            owner, keys = shingle_sets(rows["text"])
+            size = np.bincount(owner, minlength=rows.num_rows)
+            node = set_hashes(owner, keys, rows.num_rows).view(np.int64)
+            yield pa.RecordBatch.from_arrays([rows["id"], pa.array(size, pa.int64()), pa.array(node)], ["id", "size", "node"])
     return texts.mapInArrow(sign, "id long, size long, node long")
 
 
@@ -173,17 +172,16 @@ def _segments(texts: DataFrame, buckets: int) -> DataFrame:
     """Segment keys with their nodes, packed by bucket; a node is sent once per task."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()
-        for batch in batches:
-            for rows in (batch.slice(at, 2000) for at in range(0, batch.num_rows, 2000)):
-                owner, keys = shingle_sets(rows["text"])
-                node = set_hashes(owner, keys, rows.num_rows).view(np.int64)
-                fresh = np.zeros(rows.num_rows, dtype=bool)
-                for at, x in enumerate(node.tolist()):
-                    fresh[at] = x not in sent
-                    sent.add(x)
-                mine = fresh[owner]
-                text, segment = _segment_keys(owner[mine], keys[mine], np.bincount(owner[mine], minlength=rows.num_rows))
-                yield from exchange.send(0, segment, node[text], buckets).to_batches()
+        for rows in in_slices(batches):
+            owner, keys = shingle_sets(rows["text"])
+            node = set_hashes(owner, keys, rows.num_rows).view(np.int64)
+            fresh = np.zeros(rows.num_rows, dtype=bool)
+            for at, x in enumerate(node.tolist()):
+                fresh[at] = x not in sent
+                sent.add(x)
+            mine = fresh[owner]
+            text, segment = _segment_keys(owner[mine], keys[mine], np.bincount(owner[mine], minlength=rows.num_rows))
+            yield from exchange.send(0, segment, node[text], buckets).to_batches()
     return texts.mapInArrow(send, exchange.SENT)
 
 

@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchcredit.llm.words import in_slices
+
 MARK = "▁"
 #: Words whose ids a Python worker remembers before it starts afresh, and the longest of them.
 CACHED_WORDS = 300_000
@@ -30,7 +32,7 @@ CACHED_LENGTH = 48
 CACHED_PAIRS = 400_000
 #: Characters of a text that are split into words at a time.
 _SLICE = 1 << 20
-#: Rows that are encoded or decoded at a time.
+#: Rows that are decoded at a time.
 _ROWS = 256
 _NEVER = float("inf")
 
@@ -95,7 +97,7 @@ class Encoder:
                 self.pieces.add_word(piece, (len(piece), i))
         self.pieces.make_automaton()
         self.words: dict[str, bytes] = {}
-        self.follows: dict[tuple[int, int], bool] = {}
+        self.follows: dict[int, bool] = {}
         self.edges: dict[tuple[int, int], list[tuple[int, float]]] = {}
         split_lines = "" if any("\n" in p for p in model.ids) else "\n"
         self.split = re.compile(f"  +[^ {split_lines}]*| ?[^ {split_lines}]+|[ {split_lines}]").findall
@@ -115,11 +117,12 @@ class Encoder:
 
     def can_follow(self, first: int, second: int) -> bool:
         """Whether the encoding of the two pieces' joined text keeps them apart."""
-        known = self.follows.get((first, second))
+        pair = first << 32 | second
+        known = self.follows.get(pair)
         if known is None:
             if len(self.follows) >= CACHED_PAIRS:
                 self.follows.clear()
-            known = self.follows[first, second] = self._stay_apart(self._edge(first, 1), self._edge(second, 0))
+            known = self.follows[pair] = self._stay_apart(self._edge(first, 1), self._edge(second, 0))
         return known
 
     def _stay_apart(self, left: list[tuple[int, float]], right: list[tuple[int, float]]) -> bool:
@@ -223,7 +226,7 @@ def encode_texts(documents: DataFrame, model_file: str | None = None) -> DataFra
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(path)
-        for batch in (whole.slice(at, _ROWS) for whole in batches for at in range(0, whole.num_rows, _ROWS)):
+        for batch in in_slices(batches):
             packed = [encoder.encode(t or "") for t in batch["text"].to_pylist()]
             offsets = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(offsets, pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(packed))]))

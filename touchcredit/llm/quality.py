@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.llm.words import text_bytes
+from touchcredit.llm.words import in_slices, text_bytes
 from touchcredit.llm.workspace import shared_folder
 
 ORDER = 4
@@ -115,16 +115,11 @@ def train(trusted: DataFrame) -> CharacterModel:
     """Count the n-grams of all texts and smooth them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES ** ORDER, dtype=np.uint32)
-        for batch in batches:
-            data, offset = text_bytes(batch["text"])
-            held: list[np.ndarray] = []
+        for rows in in_slices(batches):
+            data, offset = text_bytes(rows["text"])
             for start, end in zip(offset[:-1], offset[1:], strict=True):
-                held.extend(_ngrams(data[start:end]))
-                if sum(map(len, held[-64:])) > _SLICE or len(held) > 4096:
-                    np.add.at(total, np.concatenate(held), 1)
-                    held = []
-            if held:
-                np.add.at(total, np.concatenate(held), 1)
+                for codes in _ngrams(data[start:end]):
+                    np.add.at(total, codes, 1)
         seen = np.flatnonzero(total)
         for at in range(0, len(seen), 100_000):
             part = seen[at: at + 100_000]
@@ -141,8 +136,10 @@ def surprise(text: Column, model: CharacterModel) -> Column:
     """Summed surprise (total) and number of characters (chars) of a text; zero for NULL and empty texts."""
     @F.arrow_udf("struct<total double, chars long>")
     def score(texts: pa.Array) -> pa.Array:
-        data, offset = text_bytes(texts)
-        found = [model.total(data[a:b]) for a, b in zip(offset[:-1], offset[1:], strict=True)]
+        found: list[tuple[float, int]] = []
+        for rows in in_slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
+            data, offset = text_bytes(rows["text"])
+            found.extend(model.total(data[a:b]) for a, b in zip(offset[:-1], offset[1:], strict=True))
         return pa.StructArray.from_arrays([pa.array([t for t, _ in found], pa.float64()), pa.array([n for _, n in found], pa.int64())],
                                           ["total", "chars"])
     return score(text.cast("string"))

@@ -8,11 +8,13 @@ does not matter.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -95,6 +97,19 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return whole[offset[0]: offset[-1]], offset - offset[0]
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], most_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts have about ``most_bytes`` together, or one row where a text is longer."""
+    for batch in batches:
+        end = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        at = 0
+        while at < batch.num_rows:
+            before = end[at - 1] if at else 0
+            stop = max(at + 1, int(np.searchsorted(end, before + most_bytes, side="right")))
+            yield batch.slice(at, stop - at)
+            at = stop
+        pa.default_memory_pool().release_unused()
+
+
 def find_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
     """Words and word hashes of the texts; ``lower`` maps A-Z to a-z first."""
     data, offset = text_bytes(texts)
