@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.llm import exchange
 from touchcredit.llm.components import connected_components
+from touchcredit.llm.selection import with_ids
 from touchcredit.llm.words import find_words, in_slices, mix
 from touchcredit.llm.workspace import shared_folder
 
@@ -210,7 +211,7 @@ def link_documents(documents: DataFrame) -> DataFrame:
     placed = members.join(pieces, "block").select(
         "first_id", "node", F.when(small, F.pmod("block", F.lit(bins))).otherwise(F.col("block")).alias("block"), small.alias("packed"),
         piece.alias("piece"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)).alias("other"))
-    found = texts.join(members.select(F.col("first_id").alias("id")), "id", "left_semi").dropDuplicates(["id", "text"])
+    found = with_ids(texts, members.select(F.col("first_id").alias("id")), "id").dropDuplicates(["id", "text"])
     tiles = found.join(placed, F.col("id") == F.col("first_id")).select(
         "block", "packed", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"), "first_id", "text")
     links = tiles.groupBy("block", "packed", "low", "high").applyInArrow(_links, "a long, b long")
@@ -229,9 +230,10 @@ def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
 
     Of rows that share a doc_id one stays. Rows without a doc_id stay.
     """
-    kept = link_documents(documents).where("component_id = doc_id").select("doc_id").distinct()
-    one = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return one.select(*documents.columns).unionAll(documents.where("doc_id IS NULL"))
+    kept = link_documents(documents).where("component_id = doc_id").groupBy("doc_id").count().checkpoint()
+    single = with_ids(documents, kept.where("count = 1").select("doc_id"))
+    repeated = with_ids(documents, kept.where("count > 1").select("doc_id")).dropDuplicates(["doc_id"])
+    return single.unionAll(repeated).unionAll(documents.where("doc_id IS NULL"))
 
 
 def linked_documents(spark: SparkSession, location: str) -> DataFrame:

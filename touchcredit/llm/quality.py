@@ -7,7 +7,8 @@ classes, so the finished table has at most ``CLASSES ** ORDER`` entries, however
 the corpus; in practice it takes a few megabytes and goes to every task.
 
 A document is rejected when its surprise per character exceeds a quantile of the trusted
-documents in its language. A short text proves little, so its surprise is drawn towards
+documents in its language. A model knows the texts it was trained on too well, so for the
+quantiles each half of the trusted documents is judged by a model of the other half. A short text proves little, so its surprise is drawn towards
 the typical value of the language.
 """
 
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchcredit.llm.selection import with_ids
 from touchcredit.llm.words import in_slices, text_bytes
 from touchcredit.llm.workspace import shared_folder
 
@@ -111,25 +113,39 @@ def smooth(codes: np.ndarray, counts: np.ndarray) -> CharacterModel:
     return CharacterModel(row, -np.log(np.maximum(probability, 1e-12)).astype(np.float32))
 
 
-def train(trusted: DataFrame) -> CharacterModel:
-    """Count the n-grams of all texts and smooth them."""
+def train(trusted: DataFrame) -> tuple[CharacterModel, CharacterModel, CharacterModel]:
+    """A model of all texts, and for each half of them (see ``half_of``) a model of the other half."""
+    size = CLASSES ** ORDER
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES ** ORDER, dtype=np.uint32)
+        total = np.zeros(2 * size, dtype=np.uint32)
         for rows in in_slices(batches):
             data, offset = text_bytes(rows["text"])
-            for start, end in zip(offset[:-1], offset[1:], strict=True):
+            for start, end, half in zip(offset[:-1], offset[1:], rows["half"].to_pylist(), strict=True):
                 for codes in _ngrams(data[start:end]):
-                    np.add.at(total, codes, 1)
+                    np.add.at(total[half * size: (half + 1) * size], codes, 1)
         seen = np.flatnonzero(total)
         for at in range(0, len(seen), 100_000):
             part = seen[at: at + 100_000]
             yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.array(total[part], pa.int64())], ["ngram", "count"])
 
-    counted = trusted.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "ngram long, count long")
+    text = F.col("text").cast("string")
+    counted = trusted.select(text.alias("text"), half_of(text).alias("half")).mapInArrow(count, "ngram long, count long")
     table = counted.groupBy("ngram").agg(F.sum("count").alias("count")).toArrow()
     codes, counts = table["ngram"].to_numpy(), table["count"].to_numpy()
-    order = np.argsort(codes)
-    return smooth(codes[order], counts[order])
+
+    def model(use: np.ndarray) -> CharacterModel:
+        known, place = np.unique(codes[use] % size, return_inverse=True)
+        total = np.zeros(len(known), dtype=np.int64)
+        np.add.at(total, place, counts[use])
+        return smooth(known, total)
+
+    return model(codes >= 0), model(codes >= size), model(codes < size)
+
+
+def half_of(text: Column) -> Column:
+    """0 or 1, the same for equal texts."""
+    return F.pmod(F.xxhash64(text), F.lit(2)).cast("int")
 
 
 def surprise(text: Column, model: CharacterModel) -> Column:
@@ -170,11 +186,11 @@ def fit(documents: DataFrame, labels: DataFrame) -> QualityClassifier:
     """Learn from the documents that labels mark with quality 1; without any, every document passes."""
     shared_folder(documents.sparkSession)
     good = labels.where(F.col("quality") == 1).select("doc_id").distinct()
-    trusted = documents.join(good, "doc_id", "left_semi").where(F.octet_length("text") > 0)
-    model = train(trusted)
-    scored = documents.where(F.octet_length("text") > 0).select(
-        "doc_id", F.col("lang").cast("string").alias("lang"), surprise(F.col("text"), model).alias("found")).checkpoint()
-    scored = scored.join(good, "doc_id", "left_semi")
+    trusted = with_ids(documents.where(F.octet_length("text") > 0), good)
+    model, *others = train(trusted)
+    scored = [trusted.where(half_of(F.col("text")) == half).select(
+        F.col("lang").cast("string").alias("lang"), surprise(F.col("text"), other).alias("found")) for half, other in enumerate(others)]
+    scored = scored[0].unionAll(scored[1]).checkpoint()
     average = F.col("found")["total"] / F.col("found")["chars"]
     typical = {r["lang"]: r["typical"] for r in scored.groupBy("lang").agg(
         F.count("*").alias("n"), F.percentile_approx(average, 0.5).alias("typical")).where(

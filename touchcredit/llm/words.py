@@ -24,7 +24,7 @@ _INVERSE = pow(_BASE, -1, 2**64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 #: Bytes hashed at a time; bounds the temporary arrays, whatever the length of a text.
-_SLICE = 1 << 20
+_SLICE = 1 << 18
 
 
 @lru_cache(maxsize=8)
@@ -97,7 +97,7 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return whole[offset[0]: offset[-1]], offset - offset[0]
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], most_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+def in_slices(batches: Iterable[pa.RecordBatch], most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose texts have about ``most_bytes`` together, or one row where a text is longer."""
     for batch in batches:
         end = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
