@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 #: Text bytes of a shard, and keys of a bucket, on average. Larger values suit larger executors.
 SHARD_BYTES = 3 << 20
-BUCKET_KEYS = 1 << 20
+BUCKET_KEYS = 1 << 19
 
 SENT = "shard long, bucket long, keys binary, owners binary"
 ANSWER = "shard long, bucket long, bits binary"

@@ -37,7 +37,7 @@ _CLASS_RATIO = 1.2
 #: Partitions into segments that are tried before empty segments count as shared.
 _ROUNDS = 4
 #: Shingles of one piece of a block.
-PIECE_SHINGLES = 1_500_000
+PIECE_SHINGLES = 400_000
 _NO_ID = 1 << 62
 _SIZES = np.unique(np.ceil(_CLASS_RATIO ** np.arange(0, 170)).astype(np.float64))
 
