@@ -17,6 +17,11 @@ from touchcredit.llm.secrets import redact_secrets
 from touchcredit.llm.workspace import new_folder
 
 
+#: Near copies share four fifths of their passages of five words, so a few changed words do not hide a copy.
+NEAR_COPY_WORDS = 5
+NEAR_COPY_SIMILARITY = 80
+
+
 def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that read like the trusted ones of their language."""
     return keep_good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -24,7 +29,7 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return keep_one_of_each_group(docs)
+    return keep_one_of_each_group(docs, NEAR_COPY_WORDS, NEAR_COPY_SIMILARITY)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

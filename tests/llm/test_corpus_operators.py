@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from touchcredit.llm import (decontamination, html_extraction, jaccard_join, language_id, nearest_vectors, piece_encoding, quality,
                              secrets, substring_dedup, suffix_dedup)
 
@@ -71,22 +72,32 @@ def test_long_passages_are_found_wherever_they_repeat(documents, texts):
     assert found == expected
 
 
-def test_links_and_groups_equal_brute_force(documents, texts):
+@pytest.mark.parametrize(("length", "similarity"), [(3, 90), (5, 80)])
+def test_links_and_groups_equal_brute_force(documents, texts, length, similarity):
     def shingles(text):
         words = _words(text.lower() if text else "")
-        return {tuple(words[k: k + 3]) for k in range(max(1, len(words) - 2))} if words else set()
+        return {tuple(words[k: k + length]) for k in range(max(1, len(words) - length + 1))} if words else set()
     sets = [shingles(t) for _, t in texts]
     group = list(range(len(texts)))
     for a in range(len(sets)):
         for b in range(a):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b]):
                 group = [group[b] if g == group[a] else g for g in group]
     ids = {g: min((i for (i, _), x in zip(texts, group, strict=True) if x == g and i is not None), default=None) for g in group}
     expected = [(i, len(s), ids[g]) for (i, _), s, g in zip(texts, sets, group, strict=True)]
-    assert sorted(map(tuple, jaccard_join.link_documents(documents).collect()), key=str) == sorted(expected, key=str)
+    assert sorted(map(tuple, jaccard_join.link_documents(documents, length, similarity).collect()), key=str) == sorted(expected, key=str)
     assert jaccard_join.keep_one_of_each_group(documents).columns == documents.columns
 
 
+def test_near_copies_with_a_few_changed_words_are_dropped(spark):
+    # Made-up texts: the second replaces three words of the first, so 81 hundredths of the five-word passages are shared.
+    words = [f"w{k}" for k in range(150)]
+    changed = [f"x{k}" if k in (20, 70, 120) else w for k, w in enumerate(words)]
+    rows = [(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(words[:60]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [1, 3]
+
+
 def test_pieces_equal_the_library_and_decode(documents, texts):
     sentencepiece = pytest.importorskip("sentencepiece")
     if "TOKENIZER_DIR" not in os.environ:
