@@ -147,6 +147,15 @@ def test_main_text_of_pages():
     assert [html_extraction.main_text(p) for p in (None, "", "<p>hi")] == ["", "", "hi"]
 
 
+def test_main_text_is_whole_on_pages_that_mark_no_article():
+    # Made-up pages.
+    menu, long = "<ul>" + "<li><a>Elsewhere</a></li>" * 4 + "</ul>", "Running text. " * 20
+    page = f"<div>{menu}</div><div><h1>A headline</h1><p>A short opening.</p><p>{long}</p></div><div>{menu}</div><div>Imprint</div>"
+    assert html_extraction.main_text(page) == f"A headline\nA short opening.\n{long.strip()}"
+    parted = html_extraction.main_text(f"<div>{menu}</div><div><h1>A headline</h1><p>{long}</p>{menu}<p>{long}</p><p>The end.</p></div>")
+    assert parted.startswith("A headline\n") and parted.count(long.strip()) == 2 and parted.endswith("\nThe end.")
+
+
 def test_classifiers_on_held_out_rows(spark):
     root = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
     documents, labels = (spark.read.parquet(f"{root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))

@@ -4,7 +4,9 @@ Markup is stripped into text blocks, one per line, in page order. The length of
 the number of its characters outside links; it is zero for menus, headers, footers,
 sidebars, notices, adverts, forms and reader comments, and, where the page marks an
 article, for what lies outside it. The lengths are summed over sliding windows of lines.
-The text begins where the sums surge and ends where they dive to nothing.
+The main text lies where the sums surge and ends where they dive to nothing. It reaches back
+over the headings and short paragraphs before the surge, and goes on after a list of links
+that its own container holds.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em f
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BOILERPLATE = frozenset("nav aside footer form button menu dialog fieldset".split())
 _CONTAINERS = frozenset(("article", "main"))
+#: Elements that hold the parts of a text together.
+_BOXES = frozenset(("article", "main", "div", "section", "td", "center"))
 #: Words in class, id or role that mark a part as not belonging to the article.
 _MARKS = re.compile(
     r"(?<![a-z])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|sidebar|cookies?|consent|gdpr|notice|"
@@ -64,10 +68,11 @@ def _element_end(tokens: list[re.Match], at: int, name: str) -> int | None:
     return None
 
 
-def _lines(page: str) -> tuple[list[str], list[int], list[bool]]:
-    """Text, length outside links, and whether an article holds it, for every block that is not boilerplate."""
+def _lines(page: str) -> tuple[list[str], list[int], list[bool], list[int]]:
+    """Text, length outside links, whether an article holds it, and its innermost box, for every block that is not boilerplate."""
     tokens = list(_TOKEN.finditer(page))
-    texts, lengths, inside = [], [], []
+    texts, lengths, inside, boxes = [], [], [], []
+    opened = [("", -1)]
     parts: list[str] = []
     linked = article = at = 0
     link = False
@@ -79,6 +84,7 @@ def _lines(page: str) -> tuple[list[str], list[int], list[bool]]:
             texts.append(text)
             lengths.append(max(0, len(text) - linked))
             inside.append(article > 0)
+            boxes.append(opened[-1][1])
         parts, linked = [], 0
 
     k = 0
@@ -105,14 +111,29 @@ def _lines(page: str) -> tuple[list[str], list[int], list[bool]]:
             close_line()
             if name in _CONTAINERS:
                 article = max(0, article + (-1 if token[2] else 1))
+            if name in _BOXES and not token[2]:
+                opened.append((name, k))
+            elif name in _BOXES and (depth := next((d for d in range(len(opened) - 1, 0, -1) if opened[d][0] == name), 0)):
+                del opened[depth:]
         k += 1
     close_line()
-    return texts, lengths, inside
+    return texts, lengths, inside, boxes
+
+
+def _flows(sums: np.ndarray, boxes: list[int] | None) -> list[tuple[int, int]]:
+    """First line and end of every run of text; runs that only links part are one where both sides are in the same box."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], sums > 0, [0]])))
+    flows: list[tuple[int, int]] = []
+    for start, end in zip(edges[::2].tolist(), (edges[1::2] - WINDOW_LINES + 1).tolist(), strict=True):
+        if boxes and flows and boxes[flows[-1][1] - 1] == boxes[start]:
+            start = flows.pop()[0]
+        flows.append((start, end))
+    return flows
 
 
 def main_text(page: str | None) -> str:
     """Blocks of the main text, each with single spaces, joined by line feeds; empty if there is none."""
-    texts, lengths, inside = _lines(page or "")
+    texts, lengths, inside, boxes = _lines(page or "")
     if not texts:
         return ""
     marked = any(inside)
@@ -122,11 +143,13 @@ def main_text(page: str | None) -> str:
     if not surge:
         return ""
     best = (0, 0, 0)
-    flowing = np.flatnonzero(np.diff(np.concatenate([[0], sums > 0, [0]])))
-    for start, end in zip(flowing[::2], flowing[1::2], strict=True):
-        if (high := np.flatnonzero(sums[start:end] >= surge)).size:
-            first, last = start + int(high[0]), end - WINDOW_LINES + 1
+    for start, last in _flows(sums, None if marked else boxes):
+        if (high := np.flatnonzero(sums[start:last + WINDOW_LINES - 1] >= surge)).size:
+            first = start + int(high[0])
             first = first if marked or length[first] >= surge else max(start, first - WINDOW_LINES + 1)
+            for line in range(min(first, last) - 1, start - 1, -1):
+                if length[line] and (line + 1 == first or boxes[line] == boxes[first]):
+                    first = line
             best = max(best, (int(length[first:last].sum()), first, last))
     return "\n".join(texts[best[1]:best[2]])
 
