@@ -14,7 +14,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 SOURCES = ("ga4_events", "ga4_events_increment", "hubspot_contacts", "hubspot_contacts_increment",
-           "hubspot_deals", "hubspot_deals_increment", "google_ads", "linkedin_ads")
+           "hubspot_deals", "hubspot_deals_increment", "google_ads", "linkedin_ads", "next_ga4_events_increment",
+           "next_hubspot_contacts_increment", "next_hubspot_deals_increment", "ad_spend_daily", "currency_rates")
 
 
 def data_root() -> str:
@@ -56,6 +57,15 @@ def odd_dir() -> str:
     return path
 
 
+@pytest.fixture
+def own_folder(tmp_path):
+    """A location of one's own for a data folder, so that a test starts without stored tables."""
+    def link(location: str) -> str:
+        os.symlink(location, tmp_path / "raw")
+        return str(tmp_path / "raw")
+    return link
+
+
 def duck_for(location: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in SOURCES:

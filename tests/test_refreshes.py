@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from touchcredit.functions.expressions import event_date
@@ -20,21 +19,6 @@ def _rows(df):
     return Counter(map(tuple, df.collect()))
 
 
-def test_second_batch_merges_into_what_the_first_left(spark, tmp_path):
-    schema = "event_id long, v string"
-    path = str(tmp_path / "0")
-    spark.createDataFrame([(1, "a"), (2, "b")], schema).write.parquet(path)
-    batches = [[(2, "B"), (3, "c"), (4, "x"), (4, "y")], [(3, "C"), (4, "d")]]
-    for run, rows in enumerate([*batches, batches[-1]], start=1):
-        path = refresh.merge_batch(spark, path, spark.createDataFrame(rows, schema), "event_id", "batch",
-                                   str(tmp_path / str(run)), str(tmp_path / f"refused{run}"))
-    assert _rows(spark.read.parquet(path)) == Counter([(1, "a"), (2, "B"), (3, "C"), (4, "d")])
-    assert spark.read.parquet(str(tmp_path / "refused1")).count() == 2
-    with pytest.raises(ValueError):
-        refresh.merge_batch(spark, path, spark.createDataFrame(batches[0], schema), "event_id", "batch", path, str(tmp_path / "q"))
-    assert spark.read.parquet(path).count() == 4
-
-
 def test_successive_refreshes_start_like_a_single_one(spark, sf0001):
     runs = refresh.successive_refreshes(spark, sf0001).collect()
     assert {r.run for r in runs} == {0, 1, 2}

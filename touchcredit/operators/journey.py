@@ -6,19 +6,21 @@ before its own close (inclusive) up to its close date, so one contact's windows
 never overlap and each touch reaches at most one deal. A deal whose window
 holds no touch gets one offline row instead.
 
-The interval join is an equi-join on (contact, block of days) plus the range
-condition: each touch sits in one block and each deal is repeated once per
-block its window covers, so a contact with very many touches is split into
-blocks instead of pairing every deal with every touch.
+Because the windows never overlap, a touch can only belong to the first deal that
+closes on or after its day. A contact's deals and the days on which it had touches
+are therefore put in one order, which the calendar keeps short: the next deal is
+carried back to every day, and the last touched day forward to every deal, which
+tells the offline deals. Only then do the touches themselves come in, by one join on
+contact and day that also brings the offset of their numbering.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchcredit.functions.expressions import window_after, window_floor
-from touchcredit.operators.sequencing import sequence_number
+from touchcredit.functions.expressions import epoch_day_of_millis, window_after, window_floor
+from touchcredit.operators.sequencing import BUCKET, ROWS, sequence_number
 from touchcredit.options import (LOOKBACK_DAYS, OFFLINE_CAMPAIGN, OFFLINE_MEDIUM, OFFLINE_SOURCE,
                                  OFFLINE_TOUCH_TYPE)
 
@@ -35,8 +37,8 @@ JOURNEY_COLUMNS = (
     "deal_rank", "source_type", "touch_category", "touch_campaign_id",
 )
 
-# Width, in days, of the blocks the interval join equi-joins on.
-JOIN_BLOCK_DAYS = 7
+# Groups that a contact's deals without any claim to touches are spread over.
+IDLE_LANES = 1000
 
 
 def won_deals(staged_deals: DataFrame) -> DataFrame:
@@ -66,62 +68,60 @@ def deal_windows(won: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFram
             .withColumn("window_after", window_after("previous_deal_close_date", floor)))
 
 
-def _block(day: F.Column) -> F.Column:
-    return F.floor(F.unix_date(day) / F.lit(JOIN_BLOCK_DAYS)).cast("int")
-
-
-def deal_journey(windows: DataFrame, touchpoints: DataFrame, keep_offline: bool = False) -> DataFrame:
+def journey_rows(windows: DataFrame, touches: DataFrame, day_counts: DataFrame, keep_offline: bool = False) -> DataFrame:
     """Each won deal with its contact's touches inside its window, or one offline row.
 
-    ``windows`` is the output of :func:`deal_windows` (deal columns included);
-    ``touchpoints`` that of ``contact_touchpoints``. Offline rows carry NULL
-    touch fields, source and campaign 'offline', medium 'direct', touch type
-    'offline' and order 1; their contact is NULL unless ``keep_offline``.
+    Offline rows carry NULL touch fields, source and campaign 'offline', medium 'direct',
+    touch type 'offline' and order 1; their contact is NULL unless ``keep_offline``. The
+    columns are ``JOURNEY_COLUMNS`` and each touch's ``event_id`` and ``event_timestamp``.
+
+    ``windows`` is the output of :func:`deal_windows`; ``touches`` the contacts' paid
+    touches, not yet numbered; ``day_counts`` their number per (contact_id, epoch day).
     """
-    first_day = F.greatest(F.date_add("window_after", 1), F.col("window_floor"))
-    deals = (windows
-             .where(F.col("contact_id").isNotNull() & F.col("deal_closed").isNotNull())
-             .withColumn("__first_day", first_day)
-             .where(F.col("__first_day") <= F.col("deal_closed"))
-             .withColumn("__block", F.explode(F.sequence(_block(F.col("__first_day")),
-                                                         _block(F.col("deal_closed")))))
-             .select(F.col("contact_id").alias("__deal_contact"), "__block", "deal_id", "deal_name",
-                     "deal_closed", "revenue_amount", "currency", "deal_rank", "window_after",
-                     "window_floor"))
-    touches = (touchpoints.where(F.col("event_date").isNotNull())
-               .withColumn("__touch_block", _block(F.col("event_date"))))
-    in_window = ((F.col("contact_id") == F.col("__deal_contact"))
-                 & (F.col("__touch_block") == F.col("__block"))
-                 & (F.col("event_date") > F.col("window_after"))
-                 & (F.col("event_date") <= F.col("deal_closed"))
-                 & (F.col("event_date") >= F.col("window_floor")))
-    matched = touches.join(deals, in_window, "inner").select(*JOURNEY_COLUMNS)
-
-    # A deal is offline when none of its blocks meets a touch. The semi-join
-    # stops at the first touch of a block, so a contact with very many touches
-    # costs no more than one match per deal block here.
-    reached = (deals.join(touches, in_window, "left_semi")
-               .select(F.col("__deal_contact").alias("contact_id"), "deal_rank"))
-    unmatched = windows.join(reached, on=["contact_id", "deal_rank"], how="left_anti")
-    null_string = F.lit(None).cast("string")
-    offline = unmatched.select(
-        (F.col("contact_id") if keep_offline else F.lit(None).cast("long")).alias("contact_id"),
-        null_string.alias("email"),
-        null_string.alias("ga_client_id"),
-        null_string.alias("session_id"),
-        F.lit(None).cast("date").alias("event_date"),
-        null_string.alias("event_name"),
-        F.lit(OFFLINE_SOURCE).alias("traffic_source_source"),
-        F.lit(OFFLINE_MEDIUM).alias("traffic_source_medium"),
-        F.lit(OFFLINE_TOUCH_TYPE).alias("touch_type"),
-        F.lit(OFFLINE_CAMPAIGN).alias("campaign_name"),
-        F.lit(1).cast("long").alias("touchpoint_order"),
-        "deal_id", "deal_name", "deal_closed", "revenue_amount", "currency", "deal_rank",
-        null_string.alias("source_type"),
-        null_string.alias("touch_category"),
-        F.lit(None).cast("long").alias("touch_campaign_id"),
-    )
-    return matched.unionByName(offline)
+    deal = F.struct("deal_id", "deal_name", "deal_closed", "revenue_amount", "currency", "deal_rank",
+                    F.unix_date("window_after").alias("after"), F.unix_date("window_floor").alias("floor"))
+    takes_touches = F.coalesce(F.col("contact_id").isNotNull() & F.col("deal_closed").isNotNull()
+                               & (F.col("previous_deal_close_date").isNull()
+                                  | (F.col("previous_deal_close_date") < F.col("deal_closed"))), F.lit(False))
+    # Lane 0 of a contact holds at most one deal and one touch row per day. The other deals
+    # get no touch whatever the contact did, so they are spread over lanes of their own.
+    deals = windows.select("contact_id", F.when(takes_touches, 0).otherwise(1 + F.pmod(F.xxhash64("deal_id"), F.lit(IDLE_LANES))).alias("__lane"),
+                           F.unix_date("deal_closed").cast("long").alias("__day"), F.lit(None).cast("long").alias("__rows"), deal.alias("__own"))
+    days = day_counts.where(F.col("contact_id").isNotNull()).select(
+        "contact_id", F.lit(0).cast("long").alias("__lane"), F.col(BUCKET).alias("__day"), F.col(ROWS).alias("__rows"),
+        F.lit(None).cast(deals.schema["__own"].dataType).alias("__own"))
+
+    lane = Window.partitionBy("contact_id", "__lane")
+    is_deal = F.col("__own").isNotNull()
+    # On one day the touches come before the deal, which they still count for.
+    forward = lane.orderBy(F.col("__day").asc_nulls_first(), is_deal.asc())
+    backward = lane.orderBy(F.col("__day").desc_nulls_last(), is_deal.desc())
+    seen = forward.rowsBetween(Window.unboundedPreceding, -1)
+    timeline = (deals.unionByName(days)
+                .withColumn("__offset", F.coalesce(F.sum("__rows").over(seen), F.lit(0)))
+                .withColumn("__last_touch", F.last(F.when(~is_deal, F.col("__day")), ignorenulls=True).over(seen))
+                .withColumn("__deal", F.last("__own", ignorenulls=True).over(
+                    backward.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    last_day = F.when(is_deal, F.when(F.col("__lane") == 0, F.col("__last_touch"))).otherwise(F.col("__day"))
+    inside = F.coalesce((last_day > F.col("__deal.after")) & (last_day >= F.col("__deal.floor")), F.lit(False))
+    # What is left are the days whose touches have a deal, and the deals that no touch reached.
+    wanted = timeline.where(inside != is_deal).select(
+        F.col("contact_id").alias("__contact"), F.when(~is_deal, F.col("__day")).alias("__touch_day"), "__offset", "__deal")
+    touches = touches.withColumn("__bucket", epoch_day_of_millis("event_timestamp"))
+    rows = wanted.join(touches, (F.col("__contact") == F.col("contact_id")) & (F.col("__touch_day") == F.col("__bucket")), "left")
+
+    offline = F.col("__touch_day").isNull()
+    within = Window.partitionBy("__contact", "__touch_day", F.when(offline, F.col("__deal.deal_id"))).orderBy(
+        F.col("event_timestamp").asc_nulls_first(), F.col("event_id").asc_nulls_first())
+    or_offline = lambda column, value: F.when(offline, F.lit(value)).otherwise(F.col(column)).alias(column)
+    contact = F.when(offline, F.col("__contact") if keep_offline else F.lit(None)).otherwise(F.col("contact_id"))
+    return rows.select(
+        contact.alias("contact_id"), "email", "ga_client_id", "session_id", "event_date", "event_name",
+        or_offline("traffic_source_source", OFFLINE_SOURCE), or_offline("traffic_source_medium", OFFLINE_MEDIUM),
+        or_offline("touch_type", OFFLINE_TOUCH_TYPE), or_offline("campaign_name", OFFLINE_CAMPAIGN),
+        F.when(offline, F.lit(1)).otherwise(F.row_number().over(within) + F.col("__offset")).cast("long").alias("touchpoint_order"),
+        "__deal.deal_id", "__deal.deal_name", "__deal.deal_closed", "__deal.revenue_amount", "__deal.currency", "__deal.deal_rank",
+        "source_type", "touch_category", "touch_campaign_id", "event_id", "event_timestamp")
 
 
 def lookback_filter(journey: DataFrame, lookback_days: int = LOOKBACK_DAYS,

@@ -74,17 +74,45 @@ class StagedTables:
         )
 
 
+class StagedSources:
+    """The staged models over the raw sources under ``location``; each source is read when first used."""
+
+    def __init__(self, spark: SparkSession, location: str, options: AttributionOptions = DEFAULT_OPTIONS):
+        self._read = lambda name: read_source(spark, name, location)
+        self._won_stage = options.won_stage
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return staging.stage_events(self._read("ga4_events"))
+
+    @cached_property
+    def contacts(self) -> DataFrame:
+        return staging.stage_contacts(self._read("hubspot_contacts"))
+
+    @cached_property
+    def deals(self) -> DataFrame:
+        return staging.stage_deals(self._read("hubspot_deals"), self._won_stage)
+
+    @cached_property
+    def google_ads(self) -> DataFrame:
+        return staging.stage_ads(self._read("google_ads"))
+
+    @cached_property
+    def linkedin_ads(self) -> DataFrame:
+        return staging.stage_ads(self._read("linkedin_ads"))
+
+
 class AttributionChain:
     """All models downstream of the staged tables, for one set of options."""
 
-    def __init__(self, staged: StagedTables, options: AttributionOptions = DEFAULT_OPTIONS):
+    def __init__(self, staged: StagedTables | StagedSources, options: AttributionOptions = DEFAULT_OPTIONS):
         self.staged = staged
         self.options = options
 
     @classmethod
     def from_location(cls, spark: SparkSession, location: str,
                       options: AttributionOptions = DEFAULT_OPTIONS) -> AttributionChain:
-        return cls(StagedTables.from_raw(RawSources.read(spark, location), options), options)
+        return cls(StagedSources(spark, location, options), options)
 
     @cached_property
     def campaigns(self) -> DataFrame:
@@ -116,10 +144,17 @@ class AttributionChain:
         return journey_ops.deal_windows(self.won_deals, self.options.lookback_days)
 
     @cached_property
-    def deal_journey(self) -> DataFrame:
-        return journey_ops.deal_journey(self.deal_windows, self.contact_touchpoints,
+    def journey_rows(self) -> DataFrame:
+        """The deal journey with the id and time of every touch."""
+        paid = self.classified_events.where(touch_ops.paid_channel(self.options.paid_sources, self.options.paid_mediums))
+        return journey_ops.journey_rows(self.deal_windows, touch_ops.stitched_touches(self.trackable_contacts, paid),
+                                        touch_ops.contact_day_counts(self.trackable_contacts, paid),
                                         keep_offline=self.options.keep_offline)
 
+    @cached_property
+    def deal_journey(self) -> DataFrame:
+        return self.journey_rows.select(*journey_ops.JOURNEY_COLUMNS)
+
     @cached_property
     def journey_in_window(self) -> DataFrame:
         return journey_ops.lookback_filter(self.deal_journey, self.options.lookback_days,

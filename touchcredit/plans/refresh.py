@@ -1,16 +1,11 @@
-"""Builds that store tables: the first full build and keyed incremental refreshes.
-
-Stored tables are Parquet folders under a job workspace inside the session's
-``spark.checkpoint.dir``. Every write replaces a whole folder with contents
-that depend only on the inputs, and no job overwrites a folder it reads, so a
-rerun, or a restart after a stop at any point, ends in the same stored state.
-
-Layout of a workspace::
-
-    staged/ga4_events, staged/hubspot_contacts, staged/hubspot_deals   first build
-    staged/google_ads, staged/linkedin_ads                             replaced every run
-    merged/ga4_events, merged/hubspot_contacts, merged/hubspot_deals   after a batch
-    quarantine/<batch table>                                           refused batch rows
+"""Builds and refreshes of the stored tables.
+
+All jobs over one input location share one set of stored tables (see
+``touchcredit.sources.versions``) in the session's ``spark.checkpoint.dir``: staged events,
+contacts and deals, which later batches are merged into by key, and both ad tables, which
+every run replaces. Each job merges the sources that are not merged yet and then reads the
+tables as the run it stands for left them. Jobs can therefore be repeated, or restarted
+after a stop at any point, in any order, and results read before stay readable.
 """
 
 from __future__ import annotations
@@ -20,21 +15,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchcredit.functions.expressions import is_won
 from touchcredit.operators import staging
 from touchcredit.operators.quality import ColumnCheck, quality_report
 from touchcredit.operators.starter import filter_by_id, literal_rows
 from touchcredit.options import DEFAULT_OPTIONS, AttributionOptions
-from touchcredit.plans.chain import AttributionChain, RawSources, StagedTables
-from touchcredit.sources.reader import read_source
-from touchcredit.sources.storage import publish_view, read_table, workspace, write_table
-from touchcredit.sources.upsert import quarantined_rows, upsert_by_key
-
-KEYED = (
-    # (stored table, incoming batch, key)
-    ("ga4_events", "ga4_events_increment", "event_id"),
-    ("hubspot_contacts", "hubspot_contacts_increment", "contact_id"),
-    ("hubspot_deals", "hubspot_deals_increment", "deal_id"),
-)
+from touchcredit.plans.chain import AttributionChain, StagedTables
+from touchcredit.sources.reader import read_source, source_identity
+from touchcredit.sources.schemas import ENTITY_KEYS
+from touchcredit.sources.storage import publish_view, workspace
+from touchcredit.sources.versions import StoredTable, Version
+
+AD_TABLES = ("google_ads", "linkedin_ads")
 
 STAGERS = {
     "ga4_events": staging.stage_events,
@@ -42,55 +34,60 @@ STAGERS = {
     "hubspot_deals": staging.stage_deals,
 }
 
+#: What precedes and follows a table's name in the sources of run 0, 1 and 2.
+RUNS = (("", ""), ("", "_increment"), ("next_", "_increment"))
+
+
+def stored_table(spark: SparkSession, location: str, table: str) -> StoredTable:
+    """The stored staged table that all jobs over ``location`` share."""
+    return StoredTable(spark, f"{workspace(spark, 'tables', location)}/{table}", ENTITY_KEYS.get(table))
+
+
+def merge_source(spark: SparkSession, location: str, table: str, source: str | None = None) -> Version:
+    """Merge a source into the stored table, the table's own one by default; one merged before changes nothing."""
+    source = source or table
+    rows = STAGERS[table](read_source(spark, source, location))
+    return stored_table(spark, location, table).merge(rows, source_identity(spark, source, location), source)
+
+
+def replace_ads(spark: SparkSession, location: str, table: str) -> Version:
+    """Store an ad platform's spend report as it is now."""
+    rows = staging.stage_ads(read_source(spark, table, location))
+    return stored_table(spark, location, table).replace(rows, source_identity(spark, table, location))
+
 
 @dataclass(frozen=True)
-class StoredTables:
-    """Locations of the five staged tables."""
-
-    events: str
-    contacts: str
-    deals: str
-    google_ads: str
-    linkedin_ads: str
-
-    @classmethod
-    def under(cls, root: str, keyed_folder: str = "staged") -> StoredTables:
-        return cls(events=f"{root}/{keyed_folder}/ga4_events",
-                   contacts=f"{root}/{keyed_folder}/hubspot_contacts",
-                   deals=f"{root}/{keyed_folder}/hubspot_deals",
-                   google_ads=f"{root}/staged/google_ads",
-                   linkedin_ads=f"{root}/staged/linkedin_ads")
-
-    def keyed(self) -> dict[str, str]:
-        return {"ga4_events": self.events, "hubspot_contacts": self.contacts, "hubspot_deals": self.deals}
-
-    def read(self, spark: SparkSession) -> StagedTables:
-        return StagedTables(events=read_table(spark, self.events),
-                            contacts=read_table(spark, self.contacts),
-                            deals=read_table(spark, self.deals),
-                            google_ads=read_table(spark, self.google_ads),
-                            linkedin_ads=read_table(spark, self.linkedin_ads))
-
-
-def store_ad_tables(raw: RawSources, target: StoredTables) -> None:
-    """Replace both staged ad tables in full."""
-    write_table(staging.stage_ads(raw.google_ads), target.google_ads)
-    write_table(staging.stage_ads(raw.linkedin_ads), target.linkedin_ads)
-
-
-def store_first_build(raw: RawSources, target: StoredTables,
-                      options: AttributionOptions = DEFAULT_OPTIONS) -> StoredTables:
-    """Store every raw row of events, contacts and deals as staged, and both ad tables.
-
-    On a first build the keyed merge of all raw rows into an empty table keeps
-    every row, repeats included, so the staged tables are the staged raw rows.
+class StoredRun:
+    """The five stored tables as one run left them."""
+
+    spark: SparkSession
+    location: str
+    versions: dict[str, Version]
+
+    def table(self, name: str) -> DataFrame:
+        return stored_table(self.spark, self.location, name).read(self.versions[name])
+
+    def staged(self, options: AttributionOptions = DEFAULT_OPTIONS) -> StagedTables:
+        """The tables for the model chain; deals are flagged by the won stage of the options."""
+        deals = self.table("hubspot_deals").withColumn("is_won_deal", is_won("deal_stage", options.won_stage))
+        return StagedTables(events=self.table("ga4_events"), contacts=self.table("hubspot_contacts"), deals=deals,
+                            google_ads=self.table("google_ads"), linkedin_ads=self.table("linkedin_ads"))
+
+
+def run_until(spark: SparkSession, location: str, last: int, tables: tuple[str, ...] = (*STAGERS, *AD_TABLES)) -> list[StoredRun]:
+    """The stored state after the first build (run 0) and after each refresh up to ``last``.
+
+    Every run merges its batches into what the run before left. Runs done before are not
+    repeated, so a stopped call goes on where it ended.
     """
-    staged = StagedTables.from_raw(raw, options)
-    write_table(staged.events, target.events)
-    write_table(staged.contacts, target.contacts)
-    write_table(staged.deals, target.deals)
-    store_ad_tables(raw, target)
-    return target
+    keyed_so_far: dict[str, Version] = {}
+    runs = []
+    for before, after in RUNS[:last + 1]:
+        keyed = {t: merge_source(spark, location, t, f"{before}{t}{after}") for t in tables if t in STAGERS}
+        keyed_so_far = {**keyed_so_far, **keyed}
+        ads = {t: replace_ads(spark, location, t) for t in tables if t in AD_TABLES}
+        runs.append(StoredRun(spark, location, {**keyed_so_far, **ads}))
+    return runs
 
 
 def publish_models(chain: AttributionChain) -> None:
@@ -104,135 +101,64 @@ def publish_models(chain: AttributionChain) -> None:
         publish_view(df, name)
 
 
-def build_models(spark: SparkSession, location: str, options: AttributionOptions = DEFAULT_OPTIONS,
-                 root: str | None = None) -> DataFrame:
-    """Full build from the raw sources at ``location``; returns the campaign KPI table.
-
-    Reads and checks the five sources, stores the staged tables, publishes the
-    models over the stored tables by name, and returns the KPI model.
-    """
-    root = root or workspace(spark, "build", location)
-    stored = store_first_build(RawSources.read(spark, location), StoredTables.under(root), options)
-    chain = AttributionChain(stored.read(spark), options)
+def build_models(spark: SparkSession, location: str, options: AttributionOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Store the five raw sources as staged tables, publish the models over them by name, return the campaign KPIs."""
+    chain = AttributionChain(run_until(spark, location, 0)[0].staged(options), options)
     publish_models(chain)
     return chain.campaign_kpis
 
 
-def merge_batch(spark: SparkSession, existing_path: str, batch: DataFrame, key: str, batch_name: str,
-                out_path: str, quarantine_path: str) -> str:
-    """Merge a staged batch into the stored table at ``existing_path``; write result and quarantine.
-
-    The merged table goes to ``out_path``, which must not be the folder being read.
-    """
-    if out_path.rstrip("/") == existing_path.rstrip("/"):
-        raise ValueError(f"{out_path} holds the table that is merged into; write each run to a folder of its own")
-    existing = read_table(spark, existing_path)
-    write_table(quarantined_rows(batch, key, batch_name), quarantine_path)
-    write_table(upsert_by_key(existing, batch, key), out_path)
-    return out_path
-
-
-def refresh_staged(spark: SparkSession, current: StoredTables, batches: dict[str, DataFrame],
-                   raw_ads: RawSources | None, root: str) -> StoredTables:
-    """Merge staged batches into the stored keyed tables, writing a new set under ``root``.
-
-    ``batches`` maps a stored table name to its staged incoming batch. Tables
-    without a batch keep their current location; ad tables are stored anew when
-    ``raw_ads`` is given. ``root`` is a folder of this run alone: the run can then
-    be repeated, or restarted after a stop, and ends in the same state.
-    """
-    merged = dict(current.keyed())
-    for table, batch_name, key in KEYED:
-        if table in batches:
-            merged[table] = merge_batch(spark, current.keyed()[table], batches[table], key, batch_name,
-                                        f"{root}/merged/{table}", f"{root}/quarantine/{batch_name}")
-    ads = current
-    if raw_ads is not None:
-        ads = StoredTables.under(root)
-        store_ad_tables(raw_ads, ads)
-    return StoredTables(events=merged["ga4_events"], contacts=merged["hubspot_contacts"],
-                        deals=merged["hubspot_deals"], google_ads=ads.google_ads, linkedin_ads=ads.linkedin_ads)
-
-
-def read_staged_batches(spark: SparkSession, location: str,
-                        options: AttributionOptions = DEFAULT_OPTIONS, prefix: str = "") -> dict[str, DataFrame]:
-    """The three incoming batches under ``location``, staged like their tables; ``prefix`` precedes their names."""
-    out = {}
-    for table, batch_name, _ in KEYED:
-        raw = read_source(spark, prefix + batch_name, location)
-        out[table] = (staging.stage_deals(raw, options.won_stage) if table == "hubspot_deals"
-                      else STAGERS[table](raw))
-    return out
-
-
 def incremental_refresh(spark: SparkSession, location: str,
                         options: AttributionOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """First build, then merge the three batches by key; returns KPIs over the merged tables."""
-    root = workspace(spark, "refresh", location)
-    raw = RawSources.read(spark, location)
-    first = store_first_build(raw, StoredTables.under(root), options)
-    refreshed = refresh_staged(spark, first, read_staged_batches(spark, location, options), None, root)
-    return AttributionChain(refreshed.read(spark), options).campaign_kpis
+    """Merge the three incoming batches into the stored tables; returns KPIs over the merged tables."""
+    return AttributionChain(run_until(spark, location, 1)[1].staged(options), options).campaign_kpis
 
 
 def successive_refreshes(spark: SparkSession, location: str,
                          options: AttributionOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Build, then merge two sets of batches in turn; campaign KPIs after every run, with its number.
-
-    Every run reads what the run before stored and writes to its own folder.
-    """
-    root = workspace(spark, "successive", location)
-    raw = RawSources.read(spark, location)
-    state = store_first_build(raw, StoredTables.under(f"{root}/run=0"), options)
-    kpis = AttributionChain(state.read(spark), options).campaign_kpis.withColumn("run", F.lit(0))
-    for run, prefix in enumerate(("", "next_"), start=1):
-        state = refresh_staged(spark, state, read_staged_batches(spark, location, options, prefix), raw, f"{root}/run={run}")
-        kpis = kpis.unionByName(AttributionChain(state.read(spark), options).campaign_kpis.withColumn("run", F.lit(run)))
-    return kpis.select("run", *[c for c in kpis.columns if c != "run"])
+    """Build, then merge two sets of batches in turn; campaign KPIs after every run, with its number."""
+    kpis = None
+    for number, run in enumerate(run_until(spark, location, 2)):
+        rows = AttributionChain(run.staged(options), options).campaign_kpis
+        rows = rows.select(F.lit(number).alias("run"), *rows.columns)
+        kpis = rows if kpis is None else kpis.unionByName(rows)
+    return kpis
 
 
-def store_staged(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """Stage one raw source, store it in full under the workspace of ``location``, and return the stored rows."""
-    stage = STAGERS.get(table, staging.stage_ads)
-    path = f"{workspace(spark, 'staged', location)}/{table}"
-    return read_table(spark, write_table(stage(read_source(spark, table, location)), path))
+def staged_table(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """Merge the table's raw source, unless that is done, and return all that is stored, later batches included."""
+    merge_source(spark, location, table)
+    return stored_table(spark, location, table).read()
 
 
 def stage_events(spark: SparkSession, location: str) -> DataFrame:
-    """Stored staged web events: raw columns, no cleaning or deduplication."""
-    return store_staged(spark, location, "ga4_events")
+    """Stored web events: raw columns, no cleaning or deduplication, and whatever batches were merged since."""
+    return staged_table(spark, location, "ga4_events")
 
 
 def stage_contacts(spark: SparkSession, location: str) -> DataFrame:
-    """Stored staged CRM contacts with the creation timestamp renamed."""
-    return store_staged(spark, location, "hubspot_contacts")
+    """Stored CRM contacts with the creation timestamp renamed, and whatever batches were merged since."""
+    return staged_table(spark, location, "hubspot_contacts")
 
 
 def stage_deals(spark: SparkSession, location: str) -> DataFrame:
-    """Stored staged CRM deals with close time and amount renamed and the won flag."""
-    return store_staged(spark, location, "hubspot_deals")
+    """Stored CRM deals with close time and amount renamed and the won flag, and whatever batches were merged since."""
+    return staged_table(spark, location, "hubspot_deals")
 
 
 def stage_google_ads(spark: SparkSession, location: str) -> DataFrame:
     """Stored Google campaign spend with cost per click and a USD tag."""
-    return store_staged(spark, location, "google_ads")
+    return stored_table(spark, location, "google_ads").read(replace_ads(spark, location, "google_ads"))
 
 
 def stage_linkedin_ads(spark: SparkSession, location: str) -> DataFrame:
     """Stored LinkedIn campaign spend with cost per click and a USD tag."""
-    return store_staged(spark, location, "linkedin_ads")
+    return stored_table(spark, location, "linkedin_ads").read(replace_ads(spark, location, "linkedin_ads"))
 
 
 def upsert_table(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """Merge one table's incoming batch into its first-build staged rows; returns the stored result."""
-    batch_name, key = next((b, k) for t, b, k in KEYED if t == table)
-    root = workspace(spark, f"upsert-{table}", location)
-    existing_path = f"{root}/staged/{table}"
-    write_table(STAGERS[table](read_source(spark, table, location)), existing_path)
-    batch = STAGERS[table](read_source(spark, batch_name, location))
-    out = merge_batch(spark, existing_path, batch, key, batch_name,
-                      f"{root}/merged/{table}", f"{root}/quarantine/{batch_name}")
-    return read_table(spark, out)
+    """Merge one table's incoming batch into what is stored; returns the table as that merge left it."""
+    return run_until(spark, location, 1, (table,))[1].table(table)
 
 
 def upsert_events(spark: SparkSession, location: str) -> DataFrame:
@@ -250,15 +176,23 @@ def upsert_deals(spark: SparkSession, location: str) -> DataFrame:
     return upsert_table(spark, location, "hubspot_deals")
 
 
-# The eleven declared column checks: table, column, check.
-DECLARED_CHECKS = (
+# The declared column checks: table, column, check.
+EVENT_CHECKS = (
     ColumnCheck("stage_events", "event_id", "not_null"),
     ColumnCheck("stage_events", "event_id", "unique"),
     ColumnCheck("stage_events", "user_id", "not_null"),
+)
+CONTACT_CHECKS = (
     ColumnCheck("stage_contacts", "contact_id", "not_null"),
     ColumnCheck("stage_contacts", "contact_id", "unique"),
     ColumnCheck("stage_contacts", "email", "not_null"),
     ColumnCheck("stage_contacts", "ga_user_id", "not_null"),
+)
+DEAL_CHECKS = (
+    ColumnCheck("stage_deals", "deal_id", "not_null"),
+    ColumnCheck("stage_deals", "deal_id", "unique"),
+)
+STARTER_CHECKS = (
     ColumnCheck("literal_rows", "id", "unique"),
     ColumnCheck("literal_rows", "id", "not_null"),
     ColumnCheck("filter_by_id", "id", "unique"),
@@ -267,12 +201,30 @@ DECLARED_CHECKS = (
 
 
 def run_data_tests(spark: SparkSession, location: str) -> DataFrame:
-    """The declared checks over the stored staged tables and the starter models, one row each."""
+    """The declared checks over the tables as the first build stored them and the starter models, one row each."""
+    build = run_until(spark, location, 0, ("ga4_events", "hubspot_contacts"))[0]
     starter = literal_rows(spark)
     tables = {
-        "stage_events": stage_events(spark, location),
-        "stage_contacts": stage_contacts(spark, location),
+        "stage_events": build.table("ga4_events"),
+        "stage_contacts": build.table("hubspot_contacts"),
         "literal_rows": starter,
         "filter_by_id": filter_by_id(starter, 1),
     }
-    return quality_report(tables, DECLARED_CHECKS).withColumn("failures", F.col("failures").cast("long"))
+    return quality_report(tables, (*EVENT_CHECKS, *CONTACT_CHECKS, *STARTER_CHECKS))
+
+
+def refreshed_table_checks(spark: SparkSession, location: str) -> DataFrame:
+    """The declared key and NULL checks on what the build and each refresh stored, with the number of rows."""
+    report = None
+    for number, run in enumerate(run_until(spark, location, 2, tuple(STAGERS))):
+        tables = {"stage_events": run.table("ga4_events"), "stage_contacts": run.table("hubspot_contacts"),
+                  "stage_deals": run.table("hubspot_deals")}
+        sizes = None
+        for name, rows in tables.items():
+            size = rows.agg(F.count(F.lit(1)).alias("table_rows")).select(F.lit(name).alias("table_name"), "table_rows")
+            sizes = size if sizes is None else sizes.unionByName(size)
+        checked = (quality_report(tables, (*EVENT_CHECKS, *CONTACT_CHECKS, *DEAL_CHECKS))
+                   .join(F.broadcast(sizes), "table_name")
+                   .select(F.lit(number).alias("run"), "table_name", "column_name", "check_name", "table_rows", "failures", "passed"))
+        report = checked if report is None else report.unionByName(checked)
+    return report

@@ -77,3 +77,15 @@ def read_source(spark: SparkSession, name: str, location: str) -> DataFrame:
     df = spark.read.parquet(source_path(location, name))
     return conform_to_schema(df, SOURCE_SCHEMAS[name], OPTIONAL_COLUMNS.get(name, frozenset()), name)
 
+
+
+def source_identity(spark: SparkSession, name: str, location: str) -> str:
+    """A tag of the files that source ``name`` consists of: their names, sizes and times.
+
+    Only the folder is listed; the files are not opened. The tag changes when the source is
+    delivered anew, so jobs can tell a batch they have merged from one that has yet to be.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_path(location, name))
+    each = F.xxhash64(F.substring_index("path", "/", -1), "length", F.unix_micros("modificationTime"))
+    count, tag = files.agg(F.count(F.lit(1)), F.bit_xor(each)).first()
+    return f"{name}@{count}-{(tag or 0) % 2**64:016x}"

@@ -1,10 +1,4 @@
-"""Storing and publishing tables.
-
-Tables are plain Parquet folders. Whole-table replacement uses Spark's
-overwrite mode; keyed merges (see ``touchcredit.sources.upsert``) return a
-DataFrame that the caller writes to a location it does not read from, because
-Spark cannot overwrite a folder that the same plan reads.
-"""
+"""Where jobs store their tables, and publishing models by name."""
 
 from __future__ import annotations
 
@@ -43,16 +37,6 @@ def workspace(spark: SparkSession, job: str, inputs: str) -> str:
     return f"{storage_root(spark)}/touchcredit/{job}-{tag}"
 
 
-def write_table(df: DataFrame, path: str) -> str:
-    """Replace the table at ``path`` in full with the rows of ``df``."""
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` under ``name`` without storing it and return the named relation."""
     df.createOrReplaceTempView(name)

@@ -1,75 +1,41 @@
-"""Keep the staged event table current by merging arriving event batches by event_id.
+"""Keep a stored event table current by merging arriving event batches by event_id.
 
-Everything that has arrived since the last run is one micro-batch and one incoming batch: its NULL and conflicting keys are
-quarantined and its usable rows replace the stored rows of their event_id.
-Micro-batch ``n`` reads table version ``n - 1`` (the first build for ``n = 0``)
-and writes version ``n`` to a folder of its own, so a micro-batch replayed
-after a failure rewrites exactly the same version and the result is
-exactly-once. The current table is the version of the highest batch id.
+Everything that has arrived since the last run is one micro-batch and one incoming batch:
+its NULL and conflicting keys are refused and its usable rows replace the stored rows of
+their event_id. A merge adds the batch to the table's change log, so its cost follows the
+batch and not the table. Each micro-batch is merged under its number: one that is replayed
+after a failure is known already and changes nothing, which makes the result exactly-once.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from touchcredit.operators.staging import stage_events
-from touchcredit.sources.reader import read_source
+from touchcredit.sources.reader import read_source, source_identity
 from touchcredit.sources.schemas import RAW_EVENTS
-from touchcredit.sources.storage import read_table, workspace, write_table
-from touchcredit.sources.upsert import quarantined_rows, upsert_by_key
-
-VERSION_COLUMN = "version"
-
-
-def version_path(root: str, batch_id: int) -> str:
-    return f"{root}/versions/{VERSION_COLUMN}={batch_id}"
-
-
-def merge_micro_batch(batch: DataFrame, batch_id: int, root: str, base_path: str) -> None:
-    """Merge one micro-batch into the previous version, writing version ``batch_id``."""
-    spark = batch.sparkSession
-    previous = base_path if batch_id == 0 else version_path(root, batch_id - 1)
-    existing = read_table(spark, previous)
-    incoming = stage_events(batch)
-    write_table(quarantined_rows(incoming, "event_id", "ga4_events_increment"),
-                f"{root}/quarantine/batch={batch_id}")
-    write_table(upsert_by_key(existing, incoming, "event_id"), version_path(root, batch_id))
-
-
-_VERSION_DIR = re.compile(rf"/{VERSION_COLUMN}=(\d+)/")
+from touchcredit.sources.storage import workspace
+from touchcredit.sources.versions import StoredTable
 
+BATCH = "ga4_events_increment"
 
-def current_version(spark: SparkSession, root: str, base_path: str) -> DataFrame:
-    """The table as of the highest merged batch, or the first build if none merged yet.
 
-    The version numbers are read from the folder listing of the versions
-    (file names only), so finding the latest one scans no table data.
-    """
-    try:
-        files = spark.read.parquet(f"{root}/versions").inputFiles()
-    except AnalysisException:
-        return read_table(spark, base_path)
-    numbers = [int(m.group(1)) for m in map(_VERSION_DIR.search, files) if m]
-    if not numbers:
-        return read_table(spark, base_path)
-    return read_table(spark, version_path(root, max(numbers)))
+def merge_micro_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Merge one micro-batch into the stored event table at ``path``."""
+    StoredTable(batch.sparkSession, path, "event_id").merge(stage_events(batch), f"micro-batch {batch_id}", BATCH)
 
 
 def stream_upsert_events(spark: SparkSession, location: str) -> DataFrame:
     """Merge the arriving event batch files into the staged events as a stream; return the table."""
     root = workspace(spark, "stream-upsert-events", location)
-    base_path = f"{root}/base"
-    write_table(stage_events(read_source(spark, "ga4_events", location)), base_path)
-    read_source(spark, "ga4_events_increment", location)  # a missing or mistyped required column ends the job here
-    arriving = (spark.readStream.schema(RAW_EVENTS)
-                .parquet(f"{location}/{{ga4_events_increment}}.parquet"))
+    table = StoredTable(spark, f"{root}/ga4_events", "event_id")
+    table.merge(stage_events(read_source(spark, "ga4_events", location)), source_identity(spark, "ga4_events", location), "ga4_events")
+    read_source(spark, BATCH, location)  # a missing or mistyped required column ends the job here
+    arriving = spark.readStream.schema(RAW_EVENTS).parquet(f"{location}/{{{BATCH}}}.parquet")
     query = (arriving.writeStream
-             .foreachBatch(lambda df, batch_id: merge_micro_batch(df, batch_id, root, base_path))
+             .foreachBatch(lambda df, batch_id: merge_micro_batch(df, batch_id, table.path))
              .option("checkpointLocation", f"{root}/_checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return current_version(spark, root, base_path)
+    return table.read()
