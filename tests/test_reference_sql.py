@@ -63,7 +63,8 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, sf001, name):
+def test_query_matches_reference_sql(spark, sf001, own_folder, name):
+    sf001 = own_folder(sf001)
     actual = _query(name)(spark, sf001)
     con = duck_for(sf001)
     result = con.execute(CASES[name])
@@ -98,7 +99,8 @@ TIE_TOLERANT = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_odd_rows_match_reference_sql(spark, odd_dir, name):
+def test_odd_rows_match_reference_sql(spark, odd_dir, own_folder, name):
+    odd_dir = own_folder(odd_dir)
     actual = _query(name)(spark, odd_dir)
     result = duck_for(odd_dir).execute(CASES[name])
     assert actual.columns == [d[0] for d in result.description]
@@ -137,7 +139,8 @@ def test_stream_upsert_matches_batch_upsert(spark, sf0001):
 
 
 @pytest.mark.parametrize("name", sorted(STORING_CASES))
-def test_storing_query_matches_reference_sql(spark, sf001, name):
+def test_storing_query_matches_reference_sql(spark, sf001, own_folder, name):
+    sf001 = own_folder(sf001)
     from touchcredit.plans import refresh
     actual = getattr(refresh, name)(spark, sf001)
     result = duck_for(sf001).execute(STORING_CASES[name])

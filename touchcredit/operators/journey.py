@@ -68,15 +68,13 @@ def deal_windows(won: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFram
             .withColumn("window_after", window_after("previous_deal_close_date", floor)))
 
 
-def journey_rows(windows: DataFrame, touches: DataFrame, day_counts: DataFrame, keep_offline: bool = False) -> DataFrame:
-    """Each won deal with its contact's touches inside its window, or one offline row.
-
-    Offline rows carry NULL touch fields, source and campaign 'offline', medium 'direct',
-    touch type 'offline' and order 1; their contact is NULL unless ``keep_offline``. The
-    columns are ``JOURNEY_COLUMNS`` and each touch's ``event_id`` and ``event_timestamp``.
+def touch_timeline(windows: DataFrame, day_counts: DataFrame) -> DataFrame:
+    """Deals and days with touches in one order per contact.
 
-    ``windows`` is the output of :func:`deal_windows`; ``touches`` the contacts' paid
-    touches, not yet numbered; ``day_counts`` their number per (contact_id, epoch day).
+    One row per deal of ``windows`` (``is_deal``) and per row of ``day_counts`` (touches per
+    contact_id and epoch day). ``deal`` is the row's own deal, or the next one after a day;
+    ``inside`` tells whether the day lies in that deal's window, or any touched day in the
+    deal's own; ``offset`` counts the contact's touches before the day.
     """
     deal = F.struct("deal_id", "deal_name", "deal_closed", "revenue_amount", "currency", "deal_rank",
                     F.unix_date("window_after").alias("after"), F.unix_date("window_floor").alias("floor"))
@@ -86,27 +84,39 @@ def journey_rows(windows: DataFrame, touches: DataFrame, day_counts: DataFrame,
     # Lane 0 of a contact holds at most one deal and one touch row per day. The other deals
     # get no touch whatever the contact did, so they are spread over lanes of their own.
     deals = windows.select("contact_id", F.when(takes_touches, 0).otherwise(1 + F.pmod(F.xxhash64("deal_id"), F.lit(IDLE_LANES))).alias("__lane"),
-                           F.unix_date("deal_closed").cast("long").alias("__day"), F.lit(None).cast("long").alias("__rows"), deal.alias("__own"))
+                           F.unix_date("deal_closed").cast("long").alias("day"), F.lit(None).cast("long").alias("__rows"), deal.alias("__own"))
     days = day_counts.where(F.col("contact_id").isNotNull()).select(
-        "contact_id", F.lit(0).cast("long").alias("__lane"), F.col(BUCKET).alias("__day"), F.col(ROWS).alias("__rows"),
+        "contact_id", F.lit(0).cast("long").alias("__lane"), F.col(BUCKET).alias("day"), F.col(ROWS).alias("__rows"),
         F.lit(None).cast(deals.schema["__own"].dataType).alias("__own"))
 
     lane = Window.partitionBy("contact_id", "__lane")
     is_deal = F.col("__own").isNotNull()
     # On one day the touches come before the deal, which they still count for.
-    forward = lane.orderBy(F.col("__day").asc_nulls_first(), is_deal.asc())
-    backward = lane.orderBy(F.col("__day").desc_nulls_last(), is_deal.desc())
-    seen = forward.rowsBetween(Window.unboundedPreceding, -1)
-    timeline = (deals.unionByName(days)
-                .withColumn("__offset", F.coalesce(F.sum("__rows").over(seen), F.lit(0)))
-                .withColumn("__last_touch", F.last(F.when(~is_deal, F.col("__day")), ignorenulls=True).over(seen))
-                .withColumn("__deal", F.last("__own", ignorenulls=True).over(
-                    backward.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    last_day = F.when(is_deal, F.when(F.col("__lane") == 0, F.col("__last_touch"))).otherwise(F.col("__day"))
-    inside = F.coalesce((last_day > F.col("__deal.after")) & (last_day >= F.col("__deal.floor")), F.lit(False))
-    # What is left are the days whose touches have a deal, and the deals that no touch reached.
-    wanted = timeline.where(inside != is_deal).select(
-        F.col("contact_id").alias("__contact"), F.when(~is_deal, F.col("__day")).alias("__touch_day"), "__offset", "__deal")
+    forward = lane.orderBy(F.col("day").asc_nulls_first(), is_deal.asc()).rowsBetween(Window.unboundedPreceding, -1)
+    backward = lane.orderBy(F.col("day").desc_nulls_last(), is_deal.desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = (deals.unionByName(days)
+              .withColumn("offset", F.coalesce(F.sum("__rows").over(forward), F.lit(0)))
+              .withColumn("__last_touch", F.last(F.when(~is_deal, F.col("day")), ignorenulls=True).over(forward))
+              .withColumn("deal", F.last("__own", ignorenulls=True).over(backward)))
+    last_day = F.when(is_deal, F.when(F.col("__lane") == 0, F.col("__last_touch"))).otherwise(F.col("day"))
+    inside = F.coalesce((last_day > F.col("deal.after")) & (last_day >= F.col("deal.floor")), F.lit(False))
+    return placed.select("contact_id", "day", "offset", "deal", is_deal.alias("is_deal"), inside.alias("inside"))
+
+
+def journey_rows(windows: DataFrame, touches: DataFrame, day_counts: DataFrame, keep_offline: bool = False) -> DataFrame:
+    """Each won deal with its contact's touches inside its window, or one offline row.
+
+    Offline rows carry NULL touch fields, source and campaign 'offline', medium 'direct',
+    touch type 'offline' and order 1; their contact is NULL unless ``keep_offline``. The
+    columns are ``JOURNEY_COLUMNS`` and each touch's ``event_id`` and ``event_timestamp``.
+
+    ``windows`` is the output of :func:`deal_windows`; ``touches`` the contacts' paid
+    touches, not yet numbered; ``day_counts`` their number per (contact_id, epoch day).
+    """
+    # What is wanted are the days whose touches have a deal, and the deals that no touch reached.
+    wanted = touch_timeline(windows, day_counts).where("inside <> is_deal").select(
+        F.col("contact_id").alias("__contact"), F.when(~F.col("is_deal"), F.col("day")).alias("__touch_day"),
+        F.col("offset").alias("__offset"), F.col("deal").alias("__deal"))
     touches = touches.withColumn("__bucket", epoch_day_of_millis("event_timestamp"))
     rows = wanted.join(touches, (F.col("__contact") == F.col("contact_id")) & (F.col("__touch_day") == F.col("__bucket")), "left")
 

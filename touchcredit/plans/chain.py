@@ -143,12 +143,24 @@ class AttributionChain:
     def deal_windows(self) -> DataFrame:
         return journey_ops.deal_windows(self.won_deals, self.options.lookback_days)
 
+    @cached_property
+    def _paid_events(self) -> DataFrame:
+        return self.classified_events.where(touch_ops.paid_channel(self.options.paid_sources, self.options.paid_mediums))
+
+    @cached_property
+    def paid_contact_touches(self) -> DataFrame:
+        """Every paid touch of every contact with its event id and time, not numbered."""
+        return touch_ops.stitched_touches(self.trackable_contacts, self._paid_events)
+
+    @cached_property
+    def paid_day_counts(self) -> DataFrame:
+        """Paid touches per contact and epoch day."""
+        return touch_ops.contact_day_counts(self.trackable_contacts, self._paid_events)
+
     @cached_property
     def journey_rows(self) -> DataFrame:
         """The deal journey with the id and time of every touch."""
-        paid = self.classified_events.where(touch_ops.paid_channel(self.options.paid_sources, self.options.paid_mediums))
-        return journey_ops.journey_rows(self.deal_windows, touch_ops.stitched_touches(self.trackable_contacts, paid),
-                                        touch_ops.contact_day_counts(self.trackable_contacts, paid),
+        return journey_ops.journey_rows(self.deal_windows, self.paid_contact_touches, self.paid_day_counts,
                                         keep_offline=self.options.keep_offline)
 
     @cached_property

@@ -12,6 +12,7 @@ from touchcredit.functions.expressions import classify_source as source_type_of
 from touchcredit.functions.expressions import classify_touch as touch_category_of
 from touchcredit.functions.expressions import event_date as event_date_of
 from touchcredit.operators import campaigns as campaign_ops
+from touchcredit.operators import cleaning, coverage, identity, paths, returns
 from touchcredit.operators import journey as journey_ops
 from touchcredit.operators import kpis as kpi_ops
 from touchcredit.operators import ordering
@@ -278,3 +279,48 @@ def contact_touch_fanout(spark: SparkSession, location: str) -> DataFrame:
 def channel_funnel(spark: SparkSession, location: str) -> DataFrame:
     """Per traffic source and medium, how many sessions land, engage, convert and purchase."""
     return reports.channel_funnel(read_source(spark, "ga4_events", location))
+
+
+# ---- customers, paths and returns ----------------------------------------------------
+
+def _all_platforms(spark: SparkSession, location: str) -> AttributionChain:
+    return _chain(spark, location, DEFAULT_OPTIONS.with_changes(paid_sources=CORRECTED_OPTIONS.paid_sources))
+
+
+def clean_events(spark: SparkSession, location: str) -> DataFrame:
+    """One repaired row per web event, with uniform sources and mediums."""
+    return cleaning.clean_events(read_source(spark, "ga4_events", location))
+
+
+def resolve_identities(spark: SparkSession, location: str) -> DataFrame:
+    """The person that each contact is, by shared client ids and emails."""
+    return identity.resolve_identities(read_source(spark, "hubspot_contacts", location))
+
+
+def acquisition_cohorts(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue of customers over the months after their first purchase, by the paid source that first reached them."""
+    chain = _all_platforms(spark, location)
+    return identity.acquisition_cohorts(resolve_identities(spark, location), chain.won_deals, chain.paid_contact_touches)
+
+
+def conversion_paths(spark: SparkSession, location: str) -> DataFrame:
+    """Sequences of paid channels that lead to won deals."""
+    return paths.conversion_paths(_all_platforms(spark, location).journey_rows)
+
+
+def attribution_model_comparison(spark: SparkSession, location: str) -> DataFrame:
+    """Won revenue per paid campaign under four attribution models."""
+    return paths.attribution_model_comparison(_all_platforms(spark, location).journey_rows)
+
+
+def won_revenue_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """Won revenue with a paid touch, and where the link to marketing is lost for the rest."""
+    chain = _chain(spark, location)
+    return coverage.won_revenue_coverage(chain.deal_windows, chain.staged.contacts, chain.staged.events, chain.paid_day_counts)
+
+
+def monthly_campaign_returns(spark: SparkSession, location: str) -> DataFrame:
+    """Each month's spend per campaign against the revenue in US dollars that its touches earned."""
+    chain = _chain(spark, location, CORRECTED_OPTIONS)
+    return returns.monthly_campaign_returns(chain.revenue_attribution, chain.won_deals, read_source(spark, "ad_spend_daily", location),
+                                            read_source(spark, "currency_rates", location))

@@ -1,4 +1,4 @@
-"""Declared schemas of the five raw inputs.
+"""Declared schemas of the raw inputs.
 
 Every field is nullable so that the data checks can see bad rows. Columns in
 ``OPTIONAL_COLUMNS`` may be absent from a source and then read as NULL.
@@ -63,6 +63,19 @@ RAW_ADS = _struct(
     ("cost", MONEY),
 )
 
+RAW_DAILY_SPEND = _struct(
+    ("campaign_id", LONG),
+    ("date", DATE),
+    ("cost", MONEY),
+    ("clicks", LONG),
+)
+
+RAW_RATES = _struct(
+    ("date", DATE),
+    ("usd_per_eur", T.DecimalType(18, 6)),
+    ("usd_per_gbp", T.DecimalType(18, 6)),
+)
+
 # Source name -> declared schema. Incoming batches share their table's schema.
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "ga4_events": RAW_EVENTS,
@@ -73,6 +86,8 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "ga4_events_increment": RAW_EVENTS,
     "hubspot_contacts_increment": RAW_CONTACTS,
     "hubspot_deals_increment": RAW_DEALS,
+    "ad_spend_daily": RAW_DAILY_SPEND,
+    "currency_rates": RAW_RATES,
 }
 
 # Columns a source may lack; they are read as NULL of the declared type.
