@@ -110,13 +110,13 @@ def in_slices(batches: Iterable[pa.RecordBatch], most_bytes: int = 1 << 20) -> I
         pa.default_memory_pool().release_unused()
 
 
-def find_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
-    """Words and word hashes of the texts; ``lower`` maps A-Z to a-z first."""
+def find_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False, separator: np.ndarray = _SEPARATOR) -> Words:
+    """Words and word hashes of the texts; ``lower`` maps A-Z to a-z first, ``separator`` marks the bytes between words."""
     data, offset = text_bytes(texts)
     if lower:
         data = _LOWER[data]
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~_SEPARATOR[data]
+    inside[1:-1] = ~separator[data]
     edge = inside[1:] != inside[:-1]
     start, end = np.flatnonzero(edge[:-1] & inside[1:-1]), np.flatnonzero(edge & inside[:-1])
     border = np.unique(offset[1:-1])
