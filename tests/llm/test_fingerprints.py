@@ -15,7 +15,7 @@ def _pieces(text):
 
 def test_differences_of_any_size_are_recovered(spark):
     draw = random.Random(2)
-    line = lambda: "".join(draw.choice("abc é") for _ in range(draw.choice([1, 10, 79, 80, 81, 200])))
+    line = lambda: "".join(draw.choice("abc é") for _ in range(draw.choice([1, 10, 119, 120, 121, 300])))
     pairs = [(None, None), ("", None), ("a", None), ("\n\n", "a\na\na"), ("x" * 500, "x" * 500)]
     for size in (3, 20, 60, 200, 700):
         for changes in (0, 1, 5, 25, 80, 300):
@@ -24,7 +24,7 @@ def test_differences_of_any_size_are_recovered(spark):
             pairs.append(("\n".join(new), "\n".join(old)))
     rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i long, new string, old string")
     rows = rows.select("i", *[f.paragraph_digests(F.col(c)).alias(c) for c in ("new", "old")])
-    rows = rows.withColumn("changed", f.changed_paragraphs(F.col("new"), F.col("old")))
+    rows = rows.withColumn("changed", f.changed_paragraphs(F.col("new"), F.col("old"), f.sketch(F.col("new")), f.sketch(F.col("old"))))
     found = {r.i: r for r in rows.withColumn("near", f.likeness(F.col("new"), F.col("old"), F.col("changed"))).collect()}
     for i, (new, old) in enumerate(pairs):
         a, b = _pieces(new), _pieces(old)
@@ -39,7 +39,7 @@ def test_small_differences_need_the_fingerprint_only(spark):
     new = ["changed", *old[1:300], "added", *old[300:]]
     rows = spark.createDataFrame([("\n".join(new), "\n".join(old))], "new string, old string")
     cells = [f.sketch(f.paragraph_digests(F.col(c))) for c in ("new", "old")]
-    found = rows.select(f.peel(f.subtract(*cells), f.TABLE_CELLS[0]).alias("changed"), F.length(f.as_text(cells[0])).alias("size"),
+    found = rows.select(f.peel(f.subtract(*cells)).alias("changed"), F.length(f.as_text(cells[0])).alias("size"),
                         *[F.xxhash64(F.lit(t)).alias(n) for n, t in (("c", "changed"), ("a", "added"), ("p", "paragraph 0"))]).first()
     assert {(d.digest, d.n) for d in found.changed} == {(found.c, 1), (found.a, 1), (found.p, -1)}
     assert found["size"] < 1000

@@ -6,8 +6,10 @@ every digest is added to one cell in each of three tables, and a cell keeps the
 exclusive or of the digests and that of their check sums. Subtracting the cells of two
 versions cancels what they share. Peeling then takes a digest out of each cell that holds a
 single one, which leaves others alone in turn, until all differing digests are recovered.
-Where a sketch is too small for the difference, the next larger size is tried. After the
-largest, the digests themselves are compared, which by then takes no more room than a sketch.
+Where a sketch is too small for the difference, a larger one is tried: the digests are dealt
+into parts with a sketch each, as many as the failed sketch's counts call for, so that the work
+grows with the paragraphs and not with their square. If that fails, four times as many follow,
+and last the digests themselves are compared.
 
 All of it runs as built-in column expressions within a row; nothing is shuffled.
 """
@@ -19,10 +21,14 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRETCH_CHARS = 80
-#: Cells per table. The first size makes the fingerprint; it recovers about 20 differing paragraphs.
-TABLE_CELLS = (10, 30, 90)
+STRETCH_CHARS = 120
+#: Cells per table; the three tables of a sketch recover about 20 differing paragraphs.
+TABLE_CELLS = 10
 TABLES = 3
+#: Differing paragraphs that a part of a larger sketch is meant for.
+PART_CHANGES = 12
+#: Most parts of a sketch; differences beyond that are found by comparing the digests.
+MOST_PARTS = 512
 #: Rounds of peeling; each one takes out all digests that are alone in a cell.
 ROUNDS = 12
 #: Bits of a digest that choose its cell in each table.
@@ -41,8 +47,8 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(pieces, lambda p: F.xxhash64(p)))
 
 
-def _cell(digest: Column, table: int, cells: int) -> Column:
-    return F.pmod(F.shiftrightunsigned(digest, table * _BITS), F.lit(cells).cast("long"))
+def _cell(digest: Column, table: int) -> Column:
+    return F.pmod(F.shiftrightunsigned(digest, table * _BITS), F.lit(TABLE_CELLS).cast("long"))
 
 
 def _check(digest: Column) -> Column:
@@ -56,14 +62,14 @@ def _total(digests: Column) -> Column:
                     F.aggregate(digests, zero, lambda a, d: a.bitwiseXOR(_check(d))).alias("check"))
 
 
-def sketch(digests: Column, cells: int = TABLE_CELLS[0]) -> Column:
+def sketch(digests: Column) -> Column:
     """The cells of the three tables, one after the other, as an array of (n, digest, check)."""
-    every = F.sequence(F.lit(0).cast("long"), F.lit(cells - 1).cast("long"))
+    every = F.sequence(F.lit(0).cast("long"), F.lit(TABLE_CELLS - 1).cast("long"))
 
-    def table(number: int) -> Column:
-        return F.transform(every, lambda i: _total(F.filter(digests, lambda d: _cell(d, number, cells) == i)))
+    def table(held: Column, number: int) -> Column:
+        return F.transform(every, lambda i: _total(F.filter(held, lambda d: _cell(d, number) == i)))
 
-    return F.concat(*[table(number) for number in range(TABLES)])
+    return _let(digests, lambda held: F.concat(*[table(held, number) for number in range(TABLES)]))
 
 
 def as_text(cells: Column) -> Column:
@@ -77,45 +83,59 @@ def subtract(new: Column, old: Column) -> Column:
         (a["n"] - b["n"]).alias("n"), a["digest"].bitwiseXOR(b["digest"]).alias("digest"), a["check"].bitwiseXOR(b["check"]).alias("check")))
 
 
-def peel(difference: Column, cells: int) -> Column:
+def peel(difference: Column) -> Column:
     """The differing digests as an array of (digest, n), n being 1 for new ones and -1 for old; NULL if the sketch is too small."""
     found = "array<struct<digest:bigint,n:int>>"
 
     def alone(held: Column) -> Column:
         single = F.filter(held, lambda c: (F.abs(c["n"]) == 1) & (_check(c["digest"]) == c["check"]))
-        return F.array_distinct(F.transform(single, lambda c: F.struct(c["digest"].alias("digest"), c["n"].alias("n"))))
+        return F.array_distinct(F.transform(single, lambda c: F.struct(
+            c["digest"].alias("digest"), c["n"].alias("n"), F.array(*[_cell(c["digest"], t) for t in range(TABLES)]).alias("cells"))))
 
     def without(cell: Column, place: Column, taken: Column) -> Column:
-        here = F.when(place < cells, 0).when(place < 2 * cells, _BITS).otherwise(2 * _BITS)
-        hits = F.filter(taken, lambda d: F.pmod(F.call_function("shiftrightunsigned", d["digest"], here), F.lit(cells).cast("long")) == place % cells)
+        table, number = F.floor(place / TABLE_CELLS), place % TABLE_CELLS
+        hits = F.filter(taken, lambda d: d["cells"][table.cast("int")] == number)
         return F.aggregate(hits, cell, lambda c, d: F.struct(
             (c["n"] - d["n"]).alias("n"), c["digest"].bitwiseXOR(d["digest"]).alias("digest"), c["check"].bitwiseXOR(_check(d["digest"])).alias("check")))
 
     def step(state: Column, _: Column) -> Column:
-        return _let(alone(state["cells"]), lambda taken: F.when(F.size(taken) == 0, state).otherwise(F.struct(
-            F.transform(state["cells"], lambda c, i: without(c, i, taken)).alias("cells"), F.concat(state["found"], taken).alias("found"))))
+        return F.when(state["done"], state).otherwise(_let(alone(state["cells"]), lambda taken: F.struct(
+            F.when(F.size(taken) == 0, state["cells"]).otherwise(F.transform(state["cells"], lambda c, i: without(c, i, taken))).alias("cells"),
+            (F.size(taken) == 0).alias("done"), F.concat(state["found"], F.transform(taken, lambda d: F.struct(d["digest"].alias("digest"), d["n"].alias("n")))).alias("found"))))
 
-    start = F.struct(difference.alias("cells"), F.array().cast(found).alias("found"))
+    start = F.struct(difference.alias("cells"), F.lit(False).alias("done"), F.array().cast(found).alias("found"))
     left = lambda state: F.exists(state["cells"], lambda c: (c["n"] != 0) | (c["digest"] != 0))
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda state: F.when(~left(state), state["found"]))
 
 
-def changed_paragraphs(new: Column, old: Column, new_sketch: Column | None = None, old_sketch: Column | None = None) -> Column:
+def _in_parts(new: Column, old: Column, parts: Column) -> Column:
+    """The differing digests by a sketch for each part of the digests; NULL if one of them is too small."""
+    def found(count: Column) -> Column:
+        part = lambda digests, number: F.filter(digests, lambda d: F.pmod(F.shiftrightunsigned(d, 7), count) == number)
+        return F.transform(F.sequence(F.lit(0).cast("long"), count - 1), lambda i: peel(subtract(sketch(part(new, i)), sketch(part(old, i)))))
+
+    return F.when(parts <= MOST_PARTS, F.flatten(_let(parts, found)))
+
+
+def changed_paragraphs(new: Column, old: Column, new_sketch: Column, old_sketch: Column) -> Column:
     """Digests that only one of two versions has, as (digest, n), n being 1 for ``new`` and -1 for ``old``.
 
-    ``new`` and ``old`` are paragraph digests; their first sketches may be given where they are known.
+    Each version is given by its paragraph digests and their sketch.
     """
-    attempts = []
-    for size in TABLE_CELLS:
-        first = size == TABLE_CELLS[0]
-        a = new_sketch if first and new_sketch is not None else sketch(new, size)
-        b = old_sketch if first and old_sketch is not None else sketch(old, size)
-        attempts.append(peel(subtract(a, b), size))
     only = lambda a, b, n: F.transform(F.array_except(a, b), lambda d: F.struct(d.alias("digest"), F.lit(n).alias("n")))
-    return F.coalesce(*attempts, F.concat(only(new, old, 1), only(old, new, -1)))
+
+    def of(difference: Column) -> Column:
+        # Squared counts add up to about one per differing digest and table.
+        size = F.aggregate(difference, F.lit(0).cast("long"), lambda a, c: a + c["n"] * c["n"]) / TABLES
+        most = F.least(size, F.size(new) + F.size(old))
+        parts = F.greatest(F.lit(2), F.ceil(most / PART_CHANGES)).cast("long")
+        return _let(parts, lambda count: F.coalesce(peel(difference), _in_parts(new, old, count), _in_parts(new, old, count * 4),
+                                                    F.concat(only(new, old, 1), only(old, new, -1))))
+
+    return _let(subtract(new_sketch, old_sketch), of)
 
 
 def likeness(new: Column, old: Column, changed: Column) -> Column:
     """Share of their paragraphs that two versions have in common, from 0 to 1; two texts without any are alike."""
-    both, differing = F.size(new) + F.size(old), F.size(changed)
-    return F.when(both == 0, 1.0).otherwise((both - differing) / (both + differing)).cast("double")
+    both = F.size(new) + F.size(old)
+    return _let(F.size(changed), lambda differing: F.when(both == 0, 1.0).otherwise((both - differing) / (both + differing)).cast("double"))
