@@ -28,7 +28,7 @@ SURGE_CHARS = 86
 _RAW = "script|style|title|textarea|noscript|template|iframe|svg|object|select"
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<({_RAW})\b[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[/!?][^>]*(?:>|\Z)|<[a-z][^<>]*(?:>|\Z)""", re.I | re.S)
+    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?][^>]*(?:>|\Z)|<[a-z][^<>]*(?:>|\Z)""", re.I | re.S)
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q ruby rt rp s samp "
                     "small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -48,29 +48,43 @@ _MARKED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]
 _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
 
 
-def _is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
+def _is_boilerplate(name: str, attributes: str, in_article: bool, holds_most: bool) -> bool:
+    """Whether an element does not belong to the article.
+
+    A class such as ``has-sidebar`` describes the page around it. A mark that is only part of
+    a name therefore does not count on an element that holds most of the page's text.
+    """
     if name in _BOILERPLATE or name == "header" and not in_article:
         return True
     if not attributes or name in ("html", "body"):
         return False
+    if _HIDDEN.search(attributes):
+        return True
     marks = _ARTICLE_MARKS if name in _CONTAINERS else _MARKS
-    return bool(_HIDDEN.search(attributes)) or any(marks.search(v) for v in _MARKED.findall(attributes))
+    names = [n for value in _MARKED.findall(attributes) for n in value.strip("\"'").split()]
+    return any(marks.fullmatch(n) if holds_most else marks.search(n) for n in names)
 
 
-def _element_end(tokens: list[re.Match], at: int, name: str) -> int | None:
-    """Index of the tag that closes the element opened at ``at``; None if the page never closes it."""
-    depth = 0
-    for k in range(at, len(tokens)):
-        if (tokens[k][3] or "").lower() == name:
-            depth += -1 if tokens[k][2] else 1
-            if not depth:
-                return k
-    return None
+def _element_ends(tokens: list[re.Match]) -> dict[int, int]:
+    """Index of the closing tag of every element that the page closes, by that of its opening tag."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {}
+    for k, token in enumerate(tokens):
+        if token[3]:
+            held = opened.setdefault(token[3].lower(), [])
+            if not token[2]:
+                held.append(k)
+            elif held:
+                ends[held.pop()] = k
+    return ends
 
 
 def _lines(page: str) -> tuple[list[str], list[int], list[bool], list[int]]:
     """Text, length outside links, whether an article holds it, and its innermost box, for every block that is not boilerplate."""
     tokens = list(_TOKEN.finditer(page))
+    ends = _element_ends(tokens)
+    # Characters of text before each tag, markup left out.
+    before = np.cumsum([0, *(b.start() - a.end() for a, b in zip(tokens, tokens[1:]))]).tolist()
     texts, lengths, inside, boxes = [], [], [], []
     opened = [("", -1)]
     parts: list[str] = []
@@ -97,10 +111,11 @@ def _lines(page: str) -> tuple[list[str], list[int], list[bool], list[int]]:
         if token is None:
             break
         at, name = token.end(), (token[3] or "").lower()
-        if name and not token[2] and name not in _VOID and _is_boilerplate(name, token[4], article > 0):
+        if name and not token[2] and name not in _VOID and _is_boilerplate(
+                name, token[4], article > 0, k in ends and 2 * (before[ends[k]] - before[k]) > before[-1]):
             if name not in _INLINE:
                 close_line()
-            end = _element_end(tokens, k, name)
+            end = ends.get(k)
             if end is not None:
                 k, at = end, tokens[end].end()
         elif name == "br":

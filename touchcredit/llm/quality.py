@@ -113,21 +113,31 @@ def smooth(codes: np.ndarray, counts: np.ndarray) -> CharacterModel:
     return CharacterModel(row, -np.log(np.maximum(probability, 1e-12)).astype(np.float32))
 
 
+def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of several counts, and their counts added up."""
+    known, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+    total = np.zeros(len(known), dtype=np.int64)
+    np.add.at(total, place, np.concatenate([p[1] for p in parts]))
+    return known, total
+
+
 def train(trusted: DataFrame) -> tuple[CharacterModel, CharacterModel, CharacterModel]:
     """A model of all texts, and for each half of them (see ``half_of``) a model of the other half."""
     size = CLASSES ** ORDER
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 * size, dtype=np.uint32)
+        held, waiting = (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)), []
         for rows in in_slices(batches):
             data, offset = text_bytes(rows["text"])
             for start, end, half in zip(offset[:-1], offset[1:], rows["half"].to_pylist(), strict=True):
-                for codes in _ngrams(data[start:end]):
-                    np.add.at(total[half * size: (half + 1) * size], codes, 1)
-        seen = np.flatnonzero(total)
+                waiting.extend(np.unique(codes + half * size, return_counts=True) for codes in _ngrams(data[start:end]))
+                if sum(len(p[0]) for p in waiting) > _SLICE:
+                    held = _added([held, *waiting])
+                    waiting.clear()
+        seen, total = _added([held, *waiting])
         for at in range(0, len(seen), 100_000):
-            part = seen[at: at + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.array(total[part], pa.int64())], ["ngram", "count"])
+            part = slice(at, at + 100_000)
+            yield pa.RecordBatch.from_arrays([pa.array(seen[part], pa.int64()), pa.array(total[part], pa.int64())], ["ngram", "count"])
 
     text = F.col("text").cast("string")
     counted = trusted.select(text.alias("text"), half_of(text).alias("half")).mapInArrow(count, "ngram long, count long")
