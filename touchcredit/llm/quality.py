@@ -35,6 +35,8 @@ PRIOR_CHARS = 150
 #: Languages with fewer trusted documents use the threshold of all languages together.
 LEAST_TRUSTED = 100
 _SLICE = 1 << 20
+#: Counted n-grams that a task holds before it adds them up.
+_WAITING = 1 << 17
 
 #: Space 0, line break 1, a-z 2 to 27, capitals 28, digits 29, full stop 30, comma 31, accented Latin letters 32 to 62, others 63.
 _CLASS = np.full(256, 63, dtype=np.uint8)
@@ -131,7 +133,7 @@ def train(trusted: DataFrame) -> tuple[CharacterModel, CharacterModel, Character
             data, offset = text_bytes(rows["text"])
             for start, end, half in zip(offset[:-1], offset[1:], rows["half"].to_pylist(), strict=True):
                 waiting.extend(np.unique(codes + half * size, return_counts=True) for codes in _ngrams(data[start:end]))
-                if sum(len(p[0]) for p in waiting) > _SLICE:
+                if sum(len(p[0]) for p in waiting) > _WAITING:
                     held = _added([held, *waiting])
                     waiting.clear()
         seen, total = _added([held, *waiting])
