@@ -199,6 +199,8 @@ STARTER_CHECKS = (
     ColumnCheck("filter_by_id", "id", "not_null"),
 )
 
+DECLARED_CHECKS = (*EVENT_CHECKS, *CONTACT_CHECKS, *STARTER_CHECKS)
+
 
 def run_data_tests(spark: SparkSession, location: str) -> DataFrame:
     """The declared checks over the tables as the first build stored them and the starter models, one row each."""
@@ -210,7 +212,7 @@ def run_data_tests(spark: SparkSession, location: str) -> DataFrame:
         "literal_rows": starter,
         "filter_by_id": filter_by_id(starter, 1),
     }
-    return quality_report(tables, (*EVENT_CHECKS, *CONTACT_CHECKS, *STARTER_CHECKS))
+    return quality_report(tables, DECLARED_CHECKS)
 
 
 def refreshed_table_checks(spark: SparkSession, location: str) -> DataFrame:
