@@ -33,7 +33,7 @@ from touchcredit.llm.workspace import shared_folder
 SHINGLE_WORDS = 3
 SIMILARITY = 90
 #: Shingles of one piece of a block.
-PIECE_SHINGLES = 400_000
+PIECE_SHINGLES = 200_000
 _NO_ID = 1 << 62
 
 
