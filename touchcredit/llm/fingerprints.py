@@ -8,8 +8,8 @@ versions cancels what they share. Peeling then takes a digest out of each cell t
 single one, which leaves others alone in turn, until all differing digests are recovered.
 Where a sketch is too small for the difference, a larger one is tried: the digests are dealt
 into parts with a sketch each, as many as the failed sketch's counts call for, so that the work
-grows with the paragraphs and not with their square. If that fails, four times as many follow,
-and last the digests themselves are compared.
+grows with the paragraphs and not with their square. A part that fails is dealt into smaller ones,
+and where one of these fails too, the digests themselves are compared.
 
 All of it runs as built-in column expressions within a row; nothing is shuffled.
 """
@@ -17,6 +17,7 @@ All of it runs as built-in column expressions within a row; nothing is shuffled.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ TABLES = 3
 PART_CHANGES = 12
 #: Most parts of a sketch; differences beyond that are found by comparing the digests.
 MOST_PARTS = 512
+#: Parts that a part is dealt into when its own sketch is too small.
+SMALLER_PARTS = 4
 #: Rounds of peeling; each one takes out all digests that are alone in a cell.
 ROUNDS = 12
 #: Bits of a digest that choose its cell in each table.
@@ -47,29 +50,40 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(pieces, lambda p: F.xxhash64(p)))
 
 
-def _cell(digest: Column, table: int) -> Column:
-    return F.pmod(F.shiftrightunsigned(digest, table * _BITS), F.lit(TABLE_CELLS).cast("long"))
+def _cell_bits() -> Column:
+    """One bit for each cell of the three tables."""
+    return F.array(*[F.lit(1 << place).cast("long") for place in range(TABLES * TABLE_CELLS)])
+
+
+def _places(digest: Column) -> Column:
+    """The digest's cell in each table as set bits of one number; cells are numbered through all tables."""
+    one = F.lit(1).cast("long")
+    place = lambda t: F.pmod(F.shiftrightunsigned(digest, t * _BITS), F.lit(TABLE_CELLS).cast("long")).cast("int") + t * TABLE_CELLS
+    return reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, place(t)) for t in range(TABLES)])
 
 
 def _check(digest: Column) -> Column:
     return F.xxhash64(digest).bitwiseAND(F.lit(_CHECK).cast("long"))
 
 
-def _total(digests: Column) -> Column:
-    """Number, exclusive or and check sum of some digests."""
+def _placed(digests: Column) -> Column:
+    """The digests as (digest, check, places), worked out once for all cells."""
+    return F.transform(digests, lambda d: F.struct(d.alias("digest"), _check(d).alias("check"), _places(d).alias("places")))
+
+
+def _cells(placed: Column) -> Column:
     zero = F.lit(0).cast("long")
-    return F.struct(F.size(digests).alias("n"), F.aggregate(digests, zero, lambda a, d: a.bitwiseXOR(d)).alias("digest"),
-                    F.aggregate(digests, zero, lambda a, d: a.bitwiseXOR(_check(d))).alias("check"))
 
+    def total(held: Column) -> Column:
+        return F.struct(F.size(held).alias("n"), F.aggregate(held, zero, lambda a, d: a.bitwiseXOR(d["digest"])).alias("digest"),
+                        F.aggregate(held, zero, lambda a, d: a.bitwiseXOR(d["check"])).alias("check"))
 
-def sketch(digests: Column) -> Column:
-    """The cells of the three tables, one after the other, as an array of (n, digest, check)."""
-    every = F.sequence(F.lit(0).cast("long"), F.lit(TABLE_CELLS - 1).cast("long"))
+    return F.transform(_cell_bits(), lambda bit: _let(F.filter(placed, lambda d: d["places"].bitwiseAND(bit) != 0), total))
 
-    def table(held: Column, number: int) -> Column:
-        return F.transform(every, lambda i: _total(F.filter(held, lambda d: _cell(d, number) == i)))
 
-    return _let(digests, lambda held: F.concat(*[table(held, number) for number in range(TABLES)]))
+def sketch(digests: Column) -> Column:
+    """The cells of the three tables, one after the other, as an array of (n, digest, check)."""
+    return _let(_placed(digests), _cells)
 
 
 def as_text(cells: Column) -> Column:
@@ -90,17 +104,15 @@ def peel(difference: Column) -> Column:
     def alone(held: Column) -> Column:
         single = F.filter(held, lambda c: (F.abs(c["n"]) == 1) & (_check(c["digest"]) == c["check"]))
         return F.array_distinct(F.transform(single, lambda c: F.struct(
-            c["digest"].alias("digest"), c["n"].alias("n"), F.array(*[_cell(c["digest"], t) for t in range(TABLES)]).alias("cells"))))
+            c["digest"].alias("digest"), c["n"].alias("n"), c["check"].alias("check"), _places(c["digest"]).alias("places"))))
 
-    def without(cell: Column, place: Column, taken: Column) -> Column:
-        table, number = F.floor(place / TABLE_CELLS), place % TABLE_CELLS
-        hits = F.filter(taken, lambda d: d["cells"][table.cast("int")] == number)
-        return F.aggregate(hits, cell, lambda c, d: F.struct(
-            (c["n"] - d["n"]).alias("n"), c["digest"].bitwiseXOR(d["digest"]).alias("digest"), c["check"].bitwiseXOR(_check(d["digest"])).alias("check")))
+    def without(cell: Column, bit: Column, taken: Column) -> Column:
+        return F.aggregate(F.filter(taken, lambda d: d["places"].bitwiseAND(bit) != 0), cell, lambda c, d: F.struct(
+            (c["n"] - d["n"]).alias("n"), c["digest"].bitwiseXOR(d["digest"]).alias("digest"), c["check"].bitwiseXOR(d["check"]).alias("check")))
 
     def step(state: Column, _: Column) -> Column:
         return F.when(state["done"], state).otherwise(_let(alone(state["cells"]), lambda taken: F.struct(
-            F.when(F.size(taken) == 0, state["cells"]).otherwise(F.transform(state["cells"], lambda c, i: without(c, i, taken))).alias("cells"),
+            F.when(F.size(taken) == 0, state["cells"]).otherwise(F.zip_with(state["cells"], _cell_bits(), lambda c, bit: without(c, bit, taken))).alias("cells"),
             (F.size(taken) == 0).alias("done"), F.concat(state["found"], F.transform(taken, lambda d: F.struct(d["digest"].alias("digest"), d["n"].alias("n")))).alias("found"))))
 
     start = F.struct(difference.alias("cells"), F.lit(False).alias("done"), F.array().cast(found).alias("found"))
@@ -108,11 +120,22 @@ def peel(difference: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda state: F.when(~left(state), state["found"]))
 
 
-def _in_parts(new: Column, old: Column, parts: Column) -> Column:
-    """The differing digests by a sketch for each part of the digests; NULL if one of them is too small."""
+def _in_parts(new: Column, old: Column, parts: Column, retry: Column | None = None) -> Column:
+    """The differing ones of placed digests by a sketch for each part of them; NULL if that fails.
+
+    A part whose sketch is too small is dealt into ``retry`` smaller ones.
+    """
+    # Parts of parts go by the check sum, which does not depend on what chose the part.
+    share = lambda d, count: F.pmod(d["check"] if retry is None else F.shiftrightunsigned(d["digest"], 7), count)
+
+    def of_part(a: Column, b: Column) -> Column:
+        found = peel(subtract(_cells(a), _cells(b)))
+        return found if retry is None else F.coalesce(found, _in_parts(a, b, retry))
+
     def found(count: Column) -> Column:
-        part = lambda digests, number: F.filter(digests, lambda d: F.pmod(F.shiftrightunsigned(d, 7), count) == number)
-        return F.transform(F.sequence(F.lit(0).cast("long"), count - 1), lambda i: peel(subtract(sketch(part(new, i)), sketch(part(old, i)))))
+        part = lambda digests, number: F.filter(digests, lambda d: share(d, count) == number)
+        return F.transform(F.sequence(F.lit(0).cast("long"), count - 1),
+                           lambda i: _let(F.struct(part(new, i).alias("new"), part(old, i).alias("old")), lambda p: of_part(p["new"], p["old"])))
 
     return F.when(parts <= MOST_PARTS, F.flatten(_let(parts, found)))
 
@@ -129,8 +152,9 @@ def changed_paragraphs(new: Column, old: Column, new_sketch: Column, old_sketch:
         size = F.aggregate(difference, F.lit(0).cast("long"), lambda a, c: a + c["n"] * c["n"]) / TABLES
         most = F.least(size, F.size(new) + F.size(old))
         parts = F.greatest(F.lit(2), F.ceil(most / PART_CHANGES)).cast("long")
-        return _let(parts, lambda count: F.coalesce(peel(difference), _in_parts(new, old, count), _in_parts(new, old, count * 4),
-                                                    F.concat(only(new, old, 1), only(old, new, -1))))
+        larger = _let(F.struct(_placed(new).alias("new"), _placed(old).alias("old")),
+                      lambda placed: _in_parts(placed["new"], placed["old"], parts, F.lit(SMALLER_PARTS).cast("long")))
+        return F.coalesce(F.when(size <= TABLES * TABLE_CELLS, peel(difference)), larger, F.concat(only(new, old, 1), only(old, new, -1)))
 
     return _let(subtract(new_sketch, old_sketch), of)
 
