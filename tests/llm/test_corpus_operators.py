@@ -163,6 +163,6 @@ def test_classifiers_on_held_out_rows(spark):
     found = language_id.identify_languages(documents, language_id.fit(documents.where(~unseen))).join(documents.where(unseen), "doc_id")
     assert found.where("lang = lang_pred").count() >= 0.97 * found.count()
     half = labels.where("doc_id % 2 = 0")
-    judged = quality.classify(documents, quality.fit(documents, half)).join(labels.where("doc_id % 2 = 1"), "doc_id").toPandas()
+    judged = quality.classify(documents, half).join(labels.where("doc_id % 2 = 1"), "doc_id").toPandas()
     assert judged[judged.quality == 1].accepted.mean() > 0.97
     assert judged[judged.quality == 0].accepted.mean() < 0.1

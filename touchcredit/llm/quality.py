@@ -1,241 +1,281 @@
 """Judge text quality by the perplexity of an n-gram model trained on trusted text.
 
 The model is an interpolated character model of order ``ORDER`` with modified Kneser-Ney
-smoothing. Its counts come from all trusted documents: every task counts its own texts,
-and the counts are joined and summed by n-gram. Characters are folded to ``CLASSES``
-classes, so the finished table has at most ``CLASSES ** ORDER`` entries, however large
-the corpus; in practice it takes a few megabytes and goes to every task.
-
-A document is rejected when its surprise per character exceeds a quantile of the trusted
-documents in its language. A model knows the texts it was trained on too well, so for the
-quantiles each half of the trusted documents is judged by a model of the other half. A short text proves little, so its surprise is drawn towards
-the typical value of the language.
+smoothing. Its n-grams are counted over all trusted documents and stay in a distributed
+table, which grows with them. Documents are dealt into shards; a shard joins each distinct
+n-gram of its texts with that table once, so a frequent n-gram costs one row per shard,
+and adds up the surprise of every document.
+
+A model knows the texts it was trained on too well. Texts are therefore dealt into two
+halves, and each text, trusted or not, is judged by the model of the other half. A document
+is rejected when its surprise per character exceeds a quantile of the trusted documents in
+its language. A short text proves little, so its surprise is drawn towards the typical
+value of the language.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchcredit.llm.selection import with_ids
-from touchcredit.llm.words import in_slices, text_bytes
+from touchcredit.llm.exchange import corpus_bytes
+from touchcredit.llm.selection import BROADCAST_IDS, with_ids
+from touchcredit.llm.words import in_slices
 from touchcredit.llm.workspace import shared_folder
 
-ORDER = 4
-CLASSES = 64
+ORDER = 5
 #: Share of the trusted documents of a language that its threshold lets pass.
 QUANTILE = 0.995
 #: Characters of typical text that every document is credited with.
 PRIOR_CHARS = 150
 #: Languages with fewer trusted documents use the threshold of all languages together.
 LEAST_TRUSTED = 100
-_SLICE = 1 << 20
-#: Counted n-grams that a task holds before it adds them up.
-_WAITING = 1 << 17
-
-#: Space 0, line break 1, a-z 2 to 27, capitals 28, digits 29, full stop 30, comma 31, accented Latin letters 32 to 62, others 63.
-_CLASS = np.full(256, 63, dtype=np.uint8)
-_CLASS[32] = 0
-_CLASS[9:14] = 1
-_CLASS[97:123] = np.arange(2, 28)
-_CLASS[65:91] = 28
-_CLASS[48:58] = 29
-_CLASS[46], _CLASS[44] = 30, 31
-
-
-def _classes(text: np.ndarray) -> np.ndarray:
-    """The class of every character of UTF-8 bytes."""
-    classes = _CLASS[text]
-    keep = (text < 0x80) | (text >= 0xC0)
-    latin = np.flatnonzero((text[:-1] == 0xC3) & (text[1:] < 0xC0)) + 1
-    classes[latin - 1] = np.where(text[latin] >= 0xA0, np.minimum(text[latin] - 0xA0 + 32, 62), 28)
-    return classes[keep].astype(np.int32)
-
-
-def _ngrams(text: np.ndarray) -> Iterator[np.ndarray]:
-    """Codes of all n-grams, in slices; the text is taken to follow a line break."""
-    before = np.ones(ORDER - 1, dtype=np.int32)
-    for at in range(0, len(text), _SLICE):
-        classes = np.concatenate([before, _classes(text[at: at + _SLICE])])
-        codes = np.zeros(len(classes) - ORDER + 1, dtype=np.int32)
-        for k in range(ORDER):
-            codes = codes * CLASSES + classes[k: k + len(codes)]
-        before = classes[len(classes) - ORDER + 1:]
-        yield codes
-
-
-@dataclass
-class CharacterModel:
-    """Row of every context, and minus the log probability of each class in that row."""
-
-    row: np.ndarray
-    surprise: np.ndarray
-
-    def total(self, text: np.ndarray) -> tuple[float, int]:
-        """Summed surprise and number of the characters of a text."""
-        total, count = 0.0, 0
-        for codes in _ngrams(text):
-            total += float(self.surprise[self.row[codes // CLASSES], codes % CLASSES].sum(dtype=np.float64))
-            count += len(codes)
-        return total, count
-
-
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """Modified Kneser-Ney discounts for counts of 0, 1, 2 and at least 3."""
-    n1, n2, n3, n4 = (max(1, int((counts == k).sum())) for k in (1, 2, 3, 4))
-    share = n1 / (n1 + 2 * n2)
-    return np.clip([0, 1 - 2 * share * n2 / n1, 2 - 3 * share * n3 / n2, 3 - 4 * share * n4 / n3], 0, [0, 1, 2, 3])
-
-
-def smooth(codes: np.ndarray, counts: np.ndarray) -> CharacterModel:
-    """Build the model from the n-grams that occur and their counts."""
-    row, probability = np.zeros(1, dtype=np.int32), np.full((1, CLASSES), 1 / CLASSES)
-    for order in range(1, ORDER + 1):
-        if order == ORDER:
-            own, count = codes, counts
-        else:
-            own, count = np.unique(np.unique(codes % CLASSES ** (order + 1)) % CLASSES ** order, return_counts=True)
-        contexts, place = np.unique(own // CLASSES, return_inverse=True)
-        lower = probability[row[contexts % max(1, CLASSES ** (order - 2))]] if order > 1 else probability[np.zeros(len(contexts), dtype=int)]
-        discount = _discounts(count)[np.minimum(count, 3)]
-        table, total, freed = np.zeros((len(contexts), CLASSES)), np.zeros(len(contexts)), np.zeros(len(contexts))
-        table[place, own % CLASSES] = count - discount
-        np.add.at(total, place, count)
-        np.add.at(freed, place, discount)
-        table = (table + freed[:, None] * lower) / total[:, None]
-        row = row[np.arange(CLASSES ** (order - 1)) % max(1, CLASSES ** (order - 2))] if order > 1 else row
-        row = row.copy()
-        row[contexts] = len(probability) + np.arange(len(contexts), dtype=np.int32)
-        probability = np.concatenate([probability, table])
-    return CharacterModel(row, -np.log(np.maximum(probability, 1e-12)).astype(np.float32))
-
-
-def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of several counts, and their counts added up."""
-    known, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-    total = np.zeros(len(known), dtype=np.int64)
-    np.add.at(total, place, np.concatenate([p[1] for p in parts]))
-    return known, total
-
-
-def train(trusted: DataFrame) -> tuple[CharacterModel, CharacterModel, CharacterModel]:
-    """A model of all texts, and for each half of them (see ``half_of``) a model of the other half."""
-    size = CLASSES ** ORDER
+#: Text bytes of a shard, on average. Larger shards repeat fewer n-grams and take more memory.
+SHARD_BYTES = 16 << 20
+#: Characters whose n-grams are worked out together.
+_SLICE = 1 << 19
+#: Counted n-grams that a task holds before it passes them on.
+_HELD = 1 << 19
+_FACTORS = np.random.default_rng(7).integers(1, 2**63, ORDER, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_SMALLEST = 1e-12
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, waiting = (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)), []
-        for rows in in_slices(batches):
-            data, offset = text_bytes(rows["text"])
-            for start, end, half in zip(offset[:-1], offset[1:], rows["half"].to_pylist(), strict=True):
-                waiting.extend(np.unique(codes + half * size, return_counts=True) for codes in _ngrams(data[start:end]))
-                if sum(len(p[0]) for p in waiting) > _WAITING:
-                    held = _added([held, *waiting])
-                    waiting.clear()
-        seen, total = _added([held, *waiting])
-        for at in range(0, len(seen), 100_000):
-            part = slice(at, at + 100_000)
-            yield pa.RecordBatch.from_arrays([pa.array(seen[part], pa.int64()), pa.array(total[part], pa.int64())], ["ngram", "count"])
 
-    text = F.col("text").cast("string")
-    counted = trusted.select(text.alias("text"), half_of(text).alias("half")).mapInArrow(count, "ngram long, count long")
-    table = counted.groupBy("ngram").agg(F.sum("count").alias("count")).toArrow()
-    codes, counts = table["ngram"].to_numpy(), table["count"].to_numpy()
+def half_of(text: Column) -> Column:
+    """0 or 1, the same for equal texts."""
+    return F.pmod(F.xxhash64(text), F.lit(2)).cast("int")
 
-    def model(use: np.ndarray) -> CharacterModel:
-        known, place = np.unique(codes[use] % size, return_inverse=True)
-        total = np.zeros(len(known), dtype=np.int64)
-        np.add.at(total, place, counts[use])
-        return smooth(known, total)
 
-    return model(codes >= 0), model(codes >= size), model(codes < size)
+def _characters(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Code points of all texts, each after ``ORDER - 1`` line breaks, and the text of every n-gram, in slices."""
+    start = "\n" * (ORDER - 1)
+    waiting, owners, size = [], [], 0
 
+    def ready() -> tuple[np.ndarray, np.ndarray]:
+        codes = np.concatenate(waiting)
+        # An n-gram that begins in one piece and ends in the next belongs to neither.
+        owner = np.concatenate([np.append(np.full(len(c) - ORDER + 1, i), np.full(ORDER - 1, -1)) for c, i in zip(waiting, owners, strict=True)])
+        return codes, owner[:len(codes) - ORDER + 1]
+
+    for i, text in enumerate(texts.to_pylist()):
+        if not text:
+            continue
+        codes = np.frombuffer((start + text).encode("utf-32-le"), dtype=np.uint32)
+        for at in range(0, len(codes) - ORDER + 1, _SLICE):
+            piece = codes[at: at + _SLICE + ORDER - 1]
+            waiting.append(np.where(piece == 0, 0xFFFD, piece).astype(np.uint32))
+            owners.append(i)
+            size += len(piece)
+            if size >= _SLICE:
+                yield ready()
+                waiting, owners, size = [], [], 0
+    if waiting:
+        yield ready()
 
-def half_of(text: Column) -> Column:
-    """0 or 1, the same for equal texts."""
-    return F.pmod(F.xxhash64(text), F.lit(2)).cast("int")
 
+def _keys(codes: np.ndarray, at: np.ndarray | slice, order: int) -> np.ndarray:
+    """Hashes of the ``order`` characters from each place on."""
+    return sum((codes[k: len(codes) - ORDER + 1 + k][at] * _FACTORS[k] for k in range(order)), np.uint64(0))
 
-def surprise(text: Column, model: CharacterModel) -> Column:
-    """Summed surprise (total) and number of characters (chars) of a text; zero for NULL and empty texts."""
-    @F.arrow_udf("struct<total double, chars long>")
-    def score(texts: pa.Array) -> pa.Array:
-        found: list[tuple[float, int]] = []
-        for rows in in_slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
-            data, offset = text_bytes(rows["text"])
-            found.extend(model.total(data[a:b]) for a, b in zip(offset[:-1], offset[1:], strict=True))
-        return pa.StructArray.from_arrays([pa.array([t for t, _ in found], pa.float64()), pa.array([n for _, n in found], pa.int64())],
-                                          ["total", "chars"])
-    return score(text.cast("string"))
 
+def _spelled(codes: np.ndarray, at: np.ndarray, order: int) -> np.ndarray:
+    """The ``order`` characters from each place on, as strings."""
+    return np.ascontiguousarray(codes[at[:, None] + np.arange(order)]).view(f"<U{order}").ravel()
 
-@dataclass
-class QualityClassifier:
-    """A trained model with the typical surprise and the threshold of each language; None stands for the others."""
 
-    model: CharacterModel
-    languages: dict[str | None, tuple[float, float]]
+def _distinct(codes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the n-grams within texts, the first place of each distinct one, and which one stands at each place."""
+    inside = np.flatnonzero(owner >= 0)
+    _, first, which = np.unique(_keys(codes, inside, ORDER), return_index=True, return_inverse=True)
+    return inside, inside[first], which
 
-    def _of_language(self, lang: Column, which: int) -> Column:
-        known = [F.lit(x) for name, values in self.languages.items() if name is not None for x in (name, values[which])]
-        default = F.lit(self.languages[None][which])
-        return F.coalesce(F.create_map(*known)[lang], default) if known else default
 
-    def judge(self, text: Column, lang: Column) -> tuple[Column, Column]:
-        """Surprise per character, drawn towards the typical value, and the threshold it is held against."""
-        return drawn(surprise(text, self.model), self._of_language(lang, 0)), self._of_language(lang, 1)
+def count_ngrams(trusted: DataFrame) -> DataFrame:
+    """half, ngram and count for all n-grams of order ``ORDER`` in the text column."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {0: [], 1: []}
 
+        def counted(half: int) -> pa.RecordBatch:
+            ngrams, place = np.unique(np.concatenate([g for g, _ in held[half]]), return_inverse=True)
+            total = np.bincount(place, np.concatenate([n for _, n in held[half]])).astype(np.int64)
+            held[half] = []
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(ngrams), half, dtype=np.int32)), pa.array(ngrams, pa.string()), pa.array(total)],
+                                              ["half", "ngram", "count"])
 
-def drawn(found: Column, typical: Column) -> Column:
-    return (found["total"] + PRIOR_CHARS * typical) / (found["chars"] + PRIOR_CHARS)
+        for rows in in_slices(batches):
+            for half in (0, 1):
+                for codes, owner in _characters(rows["text"].filter(pa.array(rows["half"].to_numpy() == half))):
+                    _, first, which = _distinct(codes, owner)
+                    held[half].append((_spelled(codes, first, ORDER), np.bincount(which)))
+                if sum(len(g) for g, _ in held[half]) > _HELD:
+                    yield counted(half)
+        yield from (counted(half) for half in (0, 1) if held[half])
 
+    text = F.col("text").cast("string")
+    counts = trusted.select(text.alias("text"), half_of(text).alias("half")).mapInArrow(count, "half int, ngram string, count long")
+    return counts.groupBy("half", "ngram").agg(F.sum("count").alias("count"))
 
-def fit(documents: DataFrame, labels: DataFrame) -> QualityClassifier:
-    """Learn from the documents that labels mark with quality 1; without any, every document passes."""
+
+def smooth(counts: DataFrame) -> DataFrame:
+    """The model as a table: half, ngram, own and rest.
+
+    ``own`` is the discounted probability of the last character after the others; ``rest`` is
+    the weight that is left, after this n-gram, for the model of the next lower order. What the
+    lowest order leaves is spread evenly, over the known characters and one for all others.
+    """
+    orders = [counts.checkpoint()]
+    for _ in range(ORDER - 1):
+        orders.append(orders[-1].groupBy("half", F.expr("substring(ngram, 2)").alias("ngram")).agg(F.count("*").alias("count")))
+    seen = orders[0]
+    for lower in orders[1:]:
+        seen = seen.unionByName(lower)
+    seen = seen.withColumn("order", F.length("ngram")).checkpoint()
+    n = [F.greatest(F.lit(1), F.count_if(F.col("count") == k)) for k in (1, 2, 3, 4)]
+    found = seen.groupBy("half", "order").agg(*[c.alias(f"n{k}") for k, c in enumerate(n, 1)], F.count("*").alias("known"))
+    share = F.expr("n1 / (n1 + 2 * n2)")
+    discount = [F.least(F.lit(float(k)), F.greatest(F.lit(0.0), k - (k + 1) * share * F.col(f"n{k + 1}") / F.col(f"n{k}"))) for k in (1, 2, 3)]
+    # At most two halves times the orders: a handful of rows.
+    found = found.select("half", "order", "known", F.array(*discount).alias("discounts"))
+    rows = seen.join(F.broadcast(found), ["half", "order"]).withColumn("discount", F.expr("discounts[int(least(count, 3)) - 1]"))
+    rows = rows.withColumn("context", F.expr("substring(ngram, 1, order - 1)"))
+    total = F.sum("count").over(Window.partitionBy("half", "context"))
+    none = F.lit(None).cast("double")
+    own = rows.select("half", "ngram", ((F.col("count") - F.col("discount")) / total).alias("own"), none.alias("rest"))
+    rest = F.sum("discount") / F.sum("count")
+    after = rows.groupBy("half", F.col("context").alias("ngram")).agg(
+        F.when(F.max("order") == 1, rest / (F.max("known") + 1)).otherwise(rest).alias("rest")).select("half", "ngram", none.alias("own"), "rest")
+    return own.unionByName(after).groupBy("half", "ngram").agg(F.max("own").cast("float").alias("own"), F.max("rest").cast("float").alias("rest"))
+
+
+def _wanted(table: pa.Table) -> pa.Table:
+    """The distinct n-grams of all orders in the texts of a shard."""
+    found = [np.zeros(0, dtype=f"<U{ORDER}")]
+    for rows in in_slices(table.select(["text"]).to_batches()):
+        for codes, owner in _characters(rows["text"]):
+            _, first, _ = _distinct(codes, owner)
+            found.append(_spelled(codes, first, ORDER))
+            if len(found) > 8:
+                found = [np.unique(np.concatenate(found))]
+    longest = np.unique(np.concatenate(found))
+    # Contexts and endings of the longest n-grams are all the shorter ones that scoring needs.
+    parts, inner = [longest], longest
+    for order in range(ORDER - 1, 0, -1):
+        letters = inner.view(np.uint32).reshape(-1, order + 1)
+        inner = np.unique(np.concatenate([np.ascontiguousarray(letters[:, k: k + order]).view(f"<U{order}").ravel() for k in (0, 1)]))
+        parts.append(inner)
+    ngrams = pa.concat_arrays([pa.array(p, pa.string()) for p in [*parts, np.array([""])]])
+    shard = table["shard"][0].as_py()
+    return pa.table({"shard": pa.array(np.full(len(ngrams), shard, dtype=np.int64)), "ngram": ngrams})
+
+
+class _Known:
+    """Values of the n-grams of a shard that the model knows."""
+
+    def __init__(self, answer: pa.Table):
+        letters = np.array(answer["ngram"].to_pylist(), dtype=f"<U{ORDER}").view(np.uint32).reshape(-1, ORDER)
+        keys = (letters * _FACTORS).sum(axis=1, dtype=np.uint64)
+        order = np.argsort(keys)
+        self.keys = keys[order]
+        self.own = answer["own"].fill_null(0).to_numpy()[order]
+        self.rest = answer["rest"].fill_null(1).to_numpy()[order]
+
+    def find(self, keys: np.ndarray, values: np.ndarray, missing: float) -> np.ndarray:
+        if not len(self.keys):
+            return np.full(len(keys), missing)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, values[at], missing)
+
+    def surprise(self, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Minus the log probability of the last character of the n-gram at each place."""
+        probability = np.ones(len(at))
+        for order in range(1, ORDER + 1):
+            letters = codes[at[:, None] + np.arange(ORDER - order, ORDER)]
+            context = (letters[:, :-1] * _FACTORS[:order - 1]).sum(axis=1, dtype=np.uint64)
+            ngram = context + letters[:, -1] * _FACTORS[order - 1]
+            probability = self.find(ngram, self.own, 0.0) + self.find(context, self.rest, 1.0) * probability
+        return -np.log(np.maximum(probability, _SMALLEST))
+
+
+def _scored(table: pa.Table, answer: pa.Table) -> pa.Table:
+    known, totals = _Known(answer), []
+    for rows in in_slices(table.select(["text"]).to_batches()):
+        total, chars = np.zeros(rows.num_rows), np.zeros(rows.num_rows, dtype=np.int64)
+        for codes, owner in _characters(rows["text"]):
+            inside, first, which = _distinct(codes, owner)
+            total += np.bincount(owner[inside], known.surprise(codes, first)[which], rows.num_rows)
+            chars += np.bincount(owner[inside], minlength=rows.num_rows)
+        totals.append((total, chars))
+    return pa.table({**{c: table[c] for c in ("doc_id", "lang", "digest")},
+                     "total": np.concatenate([t for t, _ in totals]), "chars": np.concatenate([n for _, n in totals])})
+
+
+def surprise(documents: DataFrame, model: DataFrame) -> DataFrame:
+    """doc_id, lang, digest of the text, its summed surprise (total) and number of characters (chars) for every row."""
+    count = max(1, math.ceil(corpus_bytes(documents) / SHARD_BYTES / 2))
+    text = F.col("text").cast("string")
+    # Odd shards hold one half of the texts, even ones the other.
+    shard = F.pmod(F.xxhash64("doc_id", text), F.lit(count)) * 2 + half_of(text)
+    shards = documents.select(shard.alias("shard"), F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"),
+                              F.xxhash64(text).alias("digest"), F.coalesce(text, F.lit("")).alias("text"))
+    wanted = shards.groupBy("shard").applyInArrow(_wanted, "shard long, ngram string")
+    other = (1 - F.col("shard") % 2).cast("int")
+    known = wanted.withColumn("half", other).join(model, ["half", "ngram"]).select("shard", "ngram", "own", "rest")
+    return shards.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(
+        _scored, "doc_id long, lang string, digest long, total double, chars long")
+
+
+def _by_language(values: dict[str, float], default: float) -> Column:
+    known = [F.lit(x) for pair in values.items() for x in pair]
+    return F.coalesce(F.create_map(*known)[F.col("lang")], F.lit(default)) if known else F.lit(default)
+
+
+def _limits(trusted: DataFrame, value: Column, share: float) -> Column:
+    """A quantile of the trusted documents of each language, or of all where a language has few."""
+    quantile = F.percentile_approx(value, share, 100_000).alias("limit")
+    large = trusted.groupBy("lang").agg(F.count("*").alias("n"), quantile).where((F.col("n") >= LEAST_TRUSTED) & F.col("lang").isNotNull())
+    return _by_language({r["lang"]: r["limit"] for r in large.collect()}, trusted.agg(quantile).first()[0])
+
+
+def _judged(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, lang, digest, score and threshold (both per character) of every document."""
     shared_folder(documents.sparkSession)
     good = labels.where(F.col("quality") == 1).select("doc_id").distinct()
-    trusted = with_ids(documents.where(F.octet_length("text") > 0), good)
-    model, *others = train(trusted)
-    scored = [trusted.where(half_of(F.col("text")) == half).select(
-        F.col("lang").cast("string").alias("lang"), surprise(F.col("text"), other).alias("found")) for half, other in enumerate(others)]
-    scored = scored[0].unionAll(scored[1]).checkpoint()
-    average = F.col("found")["total"] / F.col("found")["chars"]
-    typical = {r["lang"]: r["typical"] for r in scored.groupBy("lang").agg(
-        F.count("*").alias("n"), F.percentile_approx(average, 0.5).alias("typical")).where(
-        (F.col("n") >= LEAST_TRUSTED) & F.col("lang").isNotNull()).collect()}
-    overall = scored.agg(F.percentile_approx(average, 0.5)).first()[0]
-    if overall is None:
-        return QualityClassifier(model, {None: (0.0, float("inf"))})
-    draft = QualityClassifier(model, {None: (overall, 0.0), **{k: (v, 0.0) for k, v in typical.items()}})
-    score = drawn(F.col("found"), draft._of_language(F.col("lang"), 0))
-    limit = {r["lang"]: r["threshold"] for r in scored.groupBy("lang").agg(F.percentile_approx(score, QUANTILE, 100_000).alias("threshold")).where(
-        F.col("lang").isin(list(typical))).collect()}
-    general = scored.agg(F.percentile_approx(score, QUANTILE, 100_000)).first()[0]
-    return QualityClassifier(model, {None: (overall, general), **{k: (v, limit[k]) for k, v in typical.items()}})
-
-
-def classify(documents: DataFrame, classifier: QualityClassifier) -> DataFrame:
-    """doc_id, lang, perplexity, threshold and accepted for every document.
+    model = smooth(count_ngrams(with_ids(documents.where(F.octet_length("text") > 0), good)))
+    scored = surprise(documents, model).checkpoint()
+    trusted = with_ids(scored.where("chars > 0"), good).select("lang", "total", "chars")
+    if trusted.isEmpty():
+        return scored.select("doc_id", "lang", "digest", F.lit(0.0).alias("score"), F.lit(float("inf")).alias("threshold"))
+    typical = _limits(trusted, F.col("total") / F.col("chars"), 0.5)
+    score = (F.col("total") + PRIOR_CHARS * typical) / (F.col("chars") + PRIOR_CHARS)
+    return scored.select("doc_id", "lang", "digest", score.alias("score"), _limits(trusted, score, QUANTILE).alias("threshold"))
+
+
+def classify(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, lang, perplexity, threshold and accepted for every document; ``labels`` marks trusted ones with quality 1.
 
     NULL and empty texts have the typical perplexity of their language and are accepted:
-    nothing speaks against them. Repeated rows are judged each.
+    nothing speaks against them. Repeated rows are judged each. Without trusted documents
+    every document is accepted, and an empty table gives an empty result. Other columns are
+    dropped.
     """
-    score, threshold = classifier.judge(F.col("text"), F.col("lang"))
-    return documents.select("doc_id", "lang", F.exp(score).alias("perplexity"), F.exp(threshold).alias("threshold")).withColumn(
-        "accepted", F.col("perplexity") <= F.col("threshold"))
+    return _judged(documents, labels).select("doc_id", "lang", F.exp("score").alias("perplexity"), F.exp("threshold").alias("threshold"),
+                                             (F.col("score") <= F.col("threshold")).alias("accepted"))
 
 
 def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents, with their columns, that the classifier accepts."""
-    score, threshold = fit(documents, labels).judge(F.col("text"), F.col("lang"))
-    return documents.where(score <= threshold)
+    """The documents, with their columns, that ``classify`` accepts; the same defined cases hold."""
+    poor = _judged(documents, labels).where("score > threshold").select(F.col("doc_id").alias("_poor_id"), F.col("digest").alias("_poor_text"), "lang").distinct()
+    few = poor.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    poor = (F.broadcast(poor) if few else poor).alias("poor")
+    same = (F.xxhash64(F.col("d.text").cast("string")) == F.col("poor._poor_text")) & F.col("d.doc_id").cast("long").eqNullSafe(
+        F.col("poor._poor_id")) & F.col("d.lang").cast("string").eqNullSafe(F.col("poor.lang"))
+    return documents.alias("d").join(poor, same, "left_anti")
 
 
 def document_quality(spark: SparkSession, location: str) -> DataFrame:
     """Perplexity and verdict of every document."""
-    documents = spark.read.parquet(f"{location}/documents.parquet")
-    return classify(documents, fit(documents, spark.read.parquet(f"{location}/labels.parquet")))
+    return classify(spark.read.parquet(f"{location}/documents.parquet"), spark.read.parquet(f"{location}/labels.parquet"))
