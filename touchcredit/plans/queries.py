@@ -12,7 +12,7 @@ from touchcredit.functions.expressions import classify_source as source_type_of
 from touchcredit.functions.expressions import classify_touch as touch_category_of
 from touchcredit.functions.expressions import event_date as event_date_of
 from touchcredit.operators import campaigns as campaign_ops
-from touchcredit.operators import cleaning, coverage, identity, paths, returns
+from touchcredit.operators import cleaning, coverage, identity, paths, removal, returns
 from touchcredit.operators import journey as journey_ops
 from touchcredit.operators import kpis as kpi_ops
 from touchcredit.operators import ordering
@@ -313,6 +313,12 @@ def attribution_model_comparison(spark: SparkSession, location: str) -> DataFram
     return paths.attribution_model_comparison(_all_platforms(spark, location).journey_rows)
 
 
+def markov_attribution(spark: SparkSession, location: str) -> DataFrame:
+    """Won revenue that would be lost without each paid campaign, judged from won and lost journeys."""
+    chain = _all_platforms(spark, location)
+    return removal.markov_attribution(chain.paid_contact_touches, chain.journey_rows)
+
+
 def won_revenue_coverage(spark: SparkSession, location: str) -> DataFrame:
     """Won revenue with a paid touch, and where the link to marketing is lost for the rest."""
     chain = _chain(spark, location)
