@@ -57,39 +57,39 @@ def append_new_rows(batch: DataFrame, table_path: str) -> None:
 
     Rows are compared on all raw columns with NULL equal to NULL. Only the
     table partitions of the dates present in the batch are read; that date
-    list is bounded by the calendar, not by the data.
+    list is bounded by the calendar, not by the data. The rows are dealt out in
+    date order, so a date fills few files, and a busy date is split between tasks.
     """
-    spark = batch.sparkSession
-    rows = classify_stream_rows(batch).dropDuplicates(list(ROW_COLUMNS))
-    dates = [r[0] for r in rows.select("event_date").distinct().collect()]
-    if not dates:
-        return
-    known = [d for d in dates if d is not None]
-    in_dates = F.col("event_date").isin(known) if known else F.lit(False)
-    if len(known) < len(dates):
-        in_dates = in_dates | F.col("event_date").isNull()
-    existing = read_staged(spark, table_path).where(in_dates).select(*ROW_COLUMNS, "event_date")
-    same = None
-    for c in (*ROW_COLUMNS, "event_date"):
-        term = rows[c].eqNullSafe(existing[c])
-        same = term if same is None else same & term
-    fresh = rows.join(existing, same, "left_anti")
-    fresh.write.mode("append").partitionBy("event_date").parquet(table_path)
+    rows = classify_stream_rows(batch.select(*ROW_COLUMNS).distinct())
+    staged = read_staged(batch.sparkSession, table_path)
+    if not staged.isEmpty():
+        dates = [r[0] for r in batch.select(event_date("event_timestamp")).distinct().collect()]
+        in_dates = F.col("event_date").isin([d for d in dates if d is not None])
+        if None in dates:
+            in_dates = in_dates | F.col("event_date").isNull()
+        existing = staged.where(in_dates)
+        same = F.lit(True)
+        for c in (*ROW_COLUMNS, "event_date"):
+            same = same & rows[c].eqNullSafe(existing[c])
+        rows = rows.join(existing, same, "left_anti")
+    (rows.repartitionByRange("event_date", F.xxhash64(*ROW_COLUMNS))
+     .write.mode("append").partitionBy("event_date").parquet(table_path))
 
 
 def start_event_staging(spark: SparkSession, sources: str, table_path: str,
-                        checkpoint_path: str, files_per_trigger: int = 1):
+                        checkpoint_path: str, files_per_trigger: int | None = None):
     """Start the streaming query; returns the running ``StreamingQuery``.
 
     ``sources`` is a path with wildcards that names Parquet files or folders of
     them. Processes every file available now, then stops; rerun it to pick up
-    files that arrived since.
+    files that arrived since. All of them are one micro-batch, so the table is
+    compared once; ``files_per_trigger`` makes smaller ones.
     """
     ensure_table(spark, table_path)
-    arriving = (spark.readStream.schema(RAW_EVENTS)
-                .option("maxFilesPerTrigger", files_per_trigger)
-                .parquet(sources))
-    return (arriving.writeStream
+    arriving = spark.readStream.schema(RAW_EVENTS)
+    if files_per_trigger is not None:
+        arriving = arriving.option("maxFilesPerTrigger", files_per_trigger)
+    return (arriving.parquet(sources).writeStream
             .foreachBatch(lambda df, _batch_id: append_new_rows(df, table_path))
             .option("checkpointLocation", checkpoint_path)
             .trigger(availableNow=True)
