@@ -16,6 +16,9 @@ from touchcredit.functions.expressions import (classify_source, classify_touch,
 from touchcredit.operators.sequencing import BUCKET, ROWS, sequence_number
 from touchcredit.options import DEFAULT_PAID_MEDIUMS, DEFAULT_PAID_SOURCES
 
+#: Contact-event pairs of one client id that a task builds at most, on average.
+PAIRS_PER_PART = 500_000
+
 MARKETING_TOUCHPOINT_COLUMNS = (
     "event_id", "user_id", "session_id", "ga_client_id", "event_name", "event_type",
     "event_timestamp", "page_location", "traffic_source_source", "traffic_source_medium",
@@ -83,20 +86,39 @@ def trackable_contacts(staged_contacts: DataFrame) -> DataFrame:
         "first_name", "last_name")
 
 
+def busy_clients(contacts: DataFrame, events: DataFrame) -> DataFrame:
+    """Client ids with more than ``PAIRS_PER_PART`` contact-event pairs, and into how many parts to deal their events.
+
+    Both tables are counted per client id first. The result has at most one row
+    for every ``PAIRS_PER_PART`` pairs that the identity join returns.
+    """
+    holders = contacts.groupBy(F.col("ga_client_id").alias("__busy")).agg(F.count(F.lit(1)).alias("__contacts"))
+    sent = events.groupBy(F.col("ga_client_id").alias("__busy")).agg(F.count(F.lit(1)).alias("__events"))
+    pairs = F.col("__contacts") * F.col("__events")
+    return (sent.join(holders, "__busy").where(pairs > PAIRS_PER_PART)
+            .select("__busy", F.least("__events", F.ceil(pairs / PAIRS_PER_PART)).alias("__parts")))
+
+
 def stitched_touches(contacts: DataFrame, classified_events: DataFrame) -> DataFrame:
     """Every (trackable contact row, event row) pair with equal client id, all columns kept.
 
-    An inner equi-join on the exact client id. A client id shared by many rows
-    is a skewed key; adaptive execution splits the skewed shuffle partition.
+    An inner equi-join on the exact client id. The events of a client id with
+    very many pairs (a shared kiosk) are dealt into parts, and its contacts meet
+    each part, so that no task builds all of its pairs.
     """
+    busy = F.broadcast(busy_clients(contacts, classified_events))
+    parts = F.coalesce("__parts", F.lit(1))
     events = classified_events.select(
         "event_id", F.col("ga_client_id").alias("__client"), "session_id", "event_timestamp",
         "event_name", "traffic_source_source", "traffic_source_medium", "touch_type",
         "event_date", "campaign_name", "source_type", "touch_category",
         F.col("campaign_id").alias("touch_campaign_id"))
-    joined = contacts.select("contact_id", "email", "contact_created_at", "ga_client_id").join(
-        events, F.col("ga_client_id") == F.col("__client"), "inner")
-    return joined.drop("__client")
+    events = events.join(busy, F.col("__client") == F.col("__busy"), "left").withColumn(
+        "__event_part", F.pmod(F.xxhash64("event_id", "session_id", "event_timestamp"), parts)).drop("__busy", "__parts")
+    holders = contacts.join(busy, F.col("ga_client_id") == F.col("__busy"), "left").select(
+        "contact_id", "email", "contact_created_at", "ga_client_id", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("__part"))
+    joined = holders.join(events, (F.col("ga_client_id") == F.col("__client")) & (F.col("__part") == F.col("__event_part")), "inner")
+    return joined.drop("__client", "__part", "__event_part")
 
 
 def stitch_identity(contacts: DataFrame, classified_events: DataFrame) -> DataFrame:
