@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from touchcredit.llm import quality as q
@@ -70,3 +71,13 @@ def test_odd_tables_are_judged(spark):
     assert q.keep_good_documents(documents, labels).columns == documents.columns
     for docs, marks, rows in ((documents, labels.limit(0), 4), (documents.limit(0), labels, 0)):
         assert q.keep_good_documents(docs, marks).count() == q.classify(docs, marks).where("accepted").count() == rows
+
+
+def test_shards_travel_whole_and_compressed():
+    texts = [f"The {n} mills by the river grind rye, oats and barley. " * 20 for n in range(400)] + [""]
+    batch = pa.RecordBatch.from_pydict({"shard": [n % 3 for n in range(401)], "doc_id": [None, *range(1, 401)], "text": texts})
+    out = pa.Table.from_batches(q.packed(iter([batch, batch.slice(0, 0)])))
+    assert out["shard"].to_pylist() == [0, 1, 2]
+    assert out.nbytes < sum(map(len, texts)) / 2
+    for row in range(3):
+        assert q.unpacked(out.slice(row, 1)).to_pylist() == [{"doc_id": n or None, "text": texts[n]} for n in range(row, 401, 3)]

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from touchcredit.llm.exchange import corpus_bytes
 from touchcredit.llm.selection import BROADCAST_IDS, with_ids
 from touchcredit.llm.words import in_slices
-from touchcredit.llm.workspace import shared_folder
+from touchcredit.llm.workspace import new_folder, shared_folder
 
 ORDER = 5
 #: Share of the trusted documents of a language that its threshold lets pass.
@@ -120,6 +120,13 @@ def count_ngrams(trusted: DataFrame) -> DataFrame:
     return counts.groupBy("half", "ngram").agg(F.sum("count").alias("count"))
 
 
+def _stored(table: DataFrame) -> DataFrame:
+    """The same rows, kept as Parquet in the shared folder, which takes a fraction of the space of a checkpoint."""
+    folder = new_folder(table.sparkSession)
+    table.write.parquet(folder)
+    return table.sparkSession.read.parquet(folder)
+
+
 def smooth(counts: DataFrame) -> DataFrame:
     """The model as a table: half, ngram, own and rest.
 
@@ -127,13 +134,13 @@ def smooth(counts: DataFrame) -> DataFrame:
     the weight that is left, after this n-gram, for the model of the next lower order. What the
     lowest order leaves is spread evenly, over the known characters and one for all others.
     """
-    orders = [counts.checkpoint()]
+    orders = [_stored(counts)]
     for _ in range(ORDER - 1):
         orders.append(orders[-1].groupBy("half", F.expr("substring(ngram, 2)").alias("ngram")).agg(F.count("*").alias("count")))
-    seen = orders[0]
-    for lower in orders[1:]:
-        seen = seen.unionByName(lower)
-    seen = seen.withColumn("order", F.length("ngram")).checkpoint()
+    shorter = orders[1]
+    for lower in orders[2:]:
+        shorter = shorter.unionByName(lower)
+    seen = orders[0].unionByName(_stored(shorter)).withColumn("order", F.length("ngram"))
     n = [F.greatest(F.lit(1), F.count_if(F.col("count") == k)) for k in (1, 2, 3, 4)]
     found = seen.groupBy("half", "order").agg(*[c.alias(f"n{k}") for k, c in enumerate(n, 1)], F.count("*").alias("known"))
     share = F.expr("n1 / (n1 + 2 * n2)")
@@ -151,10 +158,32 @@ def smooth(counts: DataFrame) -> DataFrame:
     return own.unionByName(after).groupBy("half", "ngram").agg(F.max("own").cast("float").alias("own"), F.max("rest").cast("float").alias("rest"))
 
 
+def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each shard in a batch as one compressed value, which halves what the texts take on their way."""
+    for rows in batches:
+        if not rows.num_rows:
+            continue
+        shard = rows["shard"].to_numpy()
+        order = np.argsort(shard, kind="stable")
+        values = []
+        for places in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
+            part = rows.select([c for c in rows.schema.names if c != "shard"]).take(pa.array(places))
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(part)
+            values.append(sink.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(shard)), pa.array(values, pa.binary())], ["shard", "rows"])
+
+
+def unpacked(table: pa.Table) -> pa.Table:
+    """The rows that ``packed`` compressed."""
+    return pa.concat_tables([pa.ipc.open_stream(value.as_buffer()).read_all() for value in table["rows"]])
+
+
 def _wanted(table: pa.Table) -> pa.Table:
     """The distinct n-grams of all orders in the texts of a shard."""
     found = [np.zeros(0, dtype=f"<U{ORDER}")]
-    for rows in in_slices(table.select(["text"]).to_batches()):
+    for rows in in_slices(unpacked(table).select(["text"]).to_batches()):
         for codes, owner in _characters(rows["text"]):
             _, first, _ = _distinct(codes, owner)
             found.append(_spelled(codes, first, ORDER))
@@ -201,7 +230,7 @@ class _Known:
 
 
 def _scored(table: pa.Table, answer: pa.Table) -> pa.Table:
-    known, totals = _Known(answer), []
+    known, totals, table = _Known(answer), [], unpacked(table)
     for rows in in_slices(table.select(["text"]).to_batches()):
         total, chars = np.zeros(rows.num_rows), np.zeros(rows.num_rows, dtype=np.int64)
         for codes, owner in _characters(rows["text"]):
@@ -220,7 +249,7 @@ def surprise(documents: DataFrame, model: DataFrame) -> DataFrame:
     # Odd shards hold one half of the texts, even ones the other.
     shard = F.pmod(F.xxhash64("doc_id", text), F.lit(count)) * 2 + half_of(text)
     shards = documents.select(shard.alias("shard"), F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"),
-                              F.xxhash64(text).alias("digest"), F.coalesce(text, F.lit("")).alias("text"))
+                              F.xxhash64(text).alias("digest"), F.coalesce(text, F.lit("")).alias("text")).mapInArrow(packed, "shard long, rows binary")
     wanted = shards.groupBy("shard").applyInArrow(_wanted, "shard long, ngram string")
     other = (1 - F.col("shard") % 2).cast("int")
     known = wanted.withColumn("half", other).join(model, ["half", "ngram"]).select("shard", "ngram", "own", "rest")
