@@ -81,3 +81,28 @@ def test_shards_travel_whole_and_compressed():
     assert out.nbytes < sum(map(len, texts)) / 2
     for row in range(3):
         assert q.unpacked(out.slice(row, 1)).to_pylist() == [{"doc_id": n or None, "text": texts[n]} for n in range(row, 401, 3)]
+
+
+def test_many_shards_and_buckets_give_the_same_surprise(spark, monkeypatch):
+    draw = random.Random(5)
+    rows = [(n, "".join(draw.choice("aab cжя😀\n") for _ in range(60)), "xx") for n in range(40)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(2)
+    model = q.smooth(q.count_ngrams(documents.where("doc_id < 20"))).checkpoint()
+    found = []
+    for size in (q.SHARD_BYTES, 500):
+        monkeypatch.setattr(q, "SHARD_BYTES", size)
+        found.append({r.doc_id: round(r.total, 3) for r in q.surprise(documents, model).collect()})
+    assert len(found[0]) == 40 and found[0] == found[1]
+
+
+def test_ngrams_travel_packed():
+    text = " ".join(f"The {n} mills by the river grind {n * n} sacks of rye, oats and barley." for n in range(3000))
+    shard = pa.Table.from_batches(q.packed(iter([pa.RecordBatch.from_pydict({"shard": [4], "doc_id": [1], "text": [text]})])))
+    wanted = q._wanted(shard, 3)
+    assert wanted["half"].to_pylist() == [1] * 3 and wanted["bucket"].to_pylist() == [0, 1, 2]
+    padded = "\n" * (q.ORDER - 1) + text
+    longest = {padded[i:i + q.ORDER] for i in range(len(text))}
+    expected = {g[k:] for g in longest for k in range(q.ORDER)}
+    ngrams = ["".join(map(chr, row[row > 0])) for r in wanted.to_pylist() for row in q._letters(r["ngrams"], r["size"])]
+    assert len(ngrams) == len(expected) and set(ngrams) == expected
+    assert wanted.nbytes < 4 * len(ngrams)

@@ -2,9 +2,10 @@
 
 The model is an interpolated character model of order ``ORDER`` with modified Kneser-Ney
 smoothing. Its n-grams are counted over all trusted documents and stay in a distributed
-table, which grows with them. Documents are dealt into shards; a shard joins each distinct
-n-gram of its texts with that table once, so a frequent n-gram costs one row per shard,
-and adds up the surprise of every document.
+table, which grows with them. Documents are dealt into shards, and the table into buckets by
+what precedes the last character. A shard asks each bucket once for all its distinct n-grams,
+packed in one value, so a frequent n-gram costs a few bytes per shard, and adds up the
+surprise of every document.
 
 A model knows the texts it was trained on too well. Texts are therefore dealt into two
 halves, and each text, trusted or not, is judged by the model of the other half. A document
@@ -20,12 +21,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchcredit.llm.exchange import corpus_bytes
 from touchcredit.llm.selection import BROADCAST_IDS, with_ids
-from touchcredit.llm.words import in_slices
+from touchcredit.llm.words import in_slices, released
 from touchcredit.llm.workspace import new_folder, shared_folder
 
 ORDER = 5
@@ -43,6 +45,10 @@ _SLICE = 1 << 19
 _HELD = 1 << 19
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, ORDER, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SMALLEST = 1e-12
+#: Multipliers that deal n-grams into buckets, for each character before the last one.
+_DEALT = (1_000_003, 998_244_353, 104_729, 15_485_863)
+#: Level 3 takes an eighth less space than level 1, for a few seconds a gigabyte.
+_ZSTD = pa.Codec("zstd", compression_level=3)
 
 
 def half_of(text: Column) -> Column:
@@ -56,18 +62,21 @@ def _characters(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     waiting, owners, size = [], [], 0
 
     def ready() -> tuple[np.ndarray, np.ndarray]:
-        codes = np.concatenate(waiting)
         # An n-gram that begins in one piece and ends in the next belongs to neither.
-        owner = np.concatenate([np.append(np.full(len(c) - ORDER + 1, i), np.full(ORDER - 1, -1)) for c, i in zip(waiting, owners, strict=True)])
-        return codes, owner[:len(codes) - ORDER + 1]
+        owner = np.full((len(owners), 2), -1)
+        owner[:, 0] = owners
+        lengths = np.full((len(owners), 2), ORDER - 1)
+        lengths[:, 0] = [len(piece) - ORDER + 1 for piece in waiting]
+        codes = np.concatenate(waiting)
+        return codes, np.repeat(owner.ravel(), lengths.ravel())[:len(codes) - ORDER + 1]
 
     for i, text in enumerate(texts.to_pylist()):
         if not text:
             continue
-        codes = np.frombuffer((start + text).encode("utf-32-le"), dtype=np.uint32)
+        codes = np.frombuffer((start + text.replace("\0", "\ufffd")).encode("utf-32-le"), dtype=np.uint32)
         for at in range(0, len(codes) - ORDER + 1, _SLICE):
             piece = codes[at: at + _SLICE + ORDER - 1]
-            waiting.append(np.where(piece == 0, 0xFFFD, piece).astype(np.uint32))
+            waiting.append(piece)
             owners.append(i)
             size += len(piece)
             if size >= _SLICE:
@@ -77,21 +86,23 @@ def _characters(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield ready()
 
 
-def _keys(codes: np.ndarray, at: np.ndarray | slice, order: int) -> np.ndarray:
-    """Hashes of the ``order`` characters from each place on."""
-    return sum((codes[k: len(codes) - ORDER + 1 + k][at] * _FACTORS[k] for k in range(order)), np.uint64(0))
+def _keys(letters: np.ndarray) -> np.ndarray:
+    """Hash of each row of characters; absent ones are 0 and stand in front."""
+    return sum((letters[:, k] * _FACTORS[k] for k in range(letters.shape[1])), np.uint64(0))
 
 
-def _spelled(codes: np.ndarray, at: np.ndarray, order: int) -> np.ndarray:
-    """The ``order`` characters from each place on, as strings."""
-    return np.ascontiguousarray(codes[at[:, None] + np.arange(order)]).view(f"<U{order}").ravel()
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first place of each distinct key, and which one stands at each place."""
+    which = pc.dictionary_encode(pa.array(keys)).indices.to_numpy()
+    return np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1)), which
 
 
 def _distinct(codes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of the n-grams within texts, the first place of each distinct one, and which one stands at each place."""
+    """Places of the n-grams within texts, the characters of each distinct one, and which one stands at each place."""
     inside = np.flatnonzero(owner >= 0)
-    _, first, which = np.unique(_keys(codes, inside, ORDER), return_index=True, return_inverse=True)
-    return inside, inside[first], which
+    ngrams = np.lib.stride_tricks.sliding_window_view(codes, ORDER)
+    first, which = _grouped(_keys(ngrams)[inside])
+    return inside, ngrams[inside[first]], which
 
 
 def count_ngrams(trusted: DataFrame) -> DataFrame:
@@ -100,8 +111,10 @@ def count_ngrams(trusted: DataFrame) -> DataFrame:
         held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {0: [], 1: []}
 
         def counted(half: int) -> pa.RecordBatch:
-            ngrams, place = np.unique(np.concatenate([g for g, _ in held[half]]), return_inverse=True)
-            total = np.bincount(place, np.concatenate([n for _, n in held[half]])).astype(np.int64)
+            letters = np.concatenate([g for g, _ in held[half]])
+            first, which = _grouped(_keys(letters))
+            total = np.bincount(which, np.concatenate([n for _, n in held[half]])).astype(np.int64)
+            ngrams = np.ascontiguousarray(letters[first]).view(f"<U{ORDER}").ravel()
             held[half] = []
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(ngrams), half, dtype=np.int32)), pa.array(ngrams, pa.string()), pa.array(total)],
                                               ["half", "ngram", "count"])
@@ -109,8 +122,8 @@ def count_ngrams(trusted: DataFrame) -> DataFrame:
         for rows in in_slices(batches):
             for half in (0, 1):
                 for codes, owner in _characters(rows["text"].filter(pa.array(rows["half"].to_numpy() == half))):
-                    _, first, which = _distinct(codes, owner)
-                    held[half].append((_spelled(codes, first, ORDER), np.bincount(which)))
+                    _, letters, which = _distinct(codes, owner)
+                    held[half].append((letters, np.bincount(which)))
                 if sum(len(g) for g, _ in held[half]) > _HELD:
                     yield counted(half)
         yield from (counted(half) for half in (0, 1) if held[half])
@@ -131,7 +144,7 @@ def smooth(counts: DataFrame) -> DataFrame:
     """The model as a table: half, ngram, own and rest.
 
     ``own`` is the discounted probability of the last character after the others; ``rest`` is
-    the weight that is left, after this n-gram, for the model of the next lower order. What the
+    the weight that is left, after those others, for the model of the next lower order. What the
     lowest order leaves is spread evenly, over the known characters and one for all others.
     """
     orders = [_stored(counts)]
@@ -149,13 +162,10 @@ def smooth(counts: DataFrame) -> DataFrame:
     found = found.select("half", "order", "known", F.array(*discount).alias("discounts"))
     rows = seen.join(F.broadcast(found), ["half", "order"]).withColumn("discount", F.expr("discounts[int(least(count, 3)) - 1]"))
     rows = rows.withColumn("context", F.expr("substring(ngram, 1, order - 1)"))
-    total = F.sum("count").over(Window.partitionBy("half", "context"))
-    none = F.lit(None).cast("double")
-    own = rows.select("half", "ngram", ((F.col("count") - F.col("discount")) / total).alias("own"), none.alias("rest"))
-    rest = F.sum("discount") / F.sum("count")
-    after = rows.groupBy("half", F.col("context").alias("ngram")).agg(
-        F.when(F.max("order") == 1, rest / (F.max("known") + 1)).otherwise(rest).alias("rest")).select("half", "ngram", none.alias("own"), "rest")
-    return own.unionByName(after).groupBy("half", "ngram").agg(F.max("own").cast("float").alias("own"), F.max("rest").cast("float").alias("rest"))
+    after = Window.partitionBy("half", "context")
+    total = F.sum("count").over(after)
+    rest = F.sum("discount").over(after) / total / F.when(F.col("order") == 1, F.col("known") + 1).otherwise(1)
+    return rows.select("half", "ngram", ((F.col("count") - F.col("discount")) / total).cast("float").alias("own"), rest.cast("float").alias("rest"))
 
 
 def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +179,7 @@ def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for places in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
             part = rows.select([c for c in rows.schema.names if c != "shard"]).take(pa.array(places))
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression=_ZSTD)) as stream:
                 stream.write_batch(part)
             values.append(sink.getvalue().to_pybytes())
         yield pa.RecordBatch.from_arrays([pa.array(np.unique(shard)), pa.array(values, pa.binary())], ["shard", "rows"])
@@ -180,62 +190,104 @@ def unpacked(table: pa.Table) -> pa.Table:
     return pa.concat_tables([pa.ipc.open_stream(value.as_buffer()).read_all() for value in table["rows"]])
 
 
-def _wanted(table: pa.Table) -> pa.Table:
-    """The distinct n-grams of all orders in the texts of a shard."""
-    found = [np.zeros(0, dtype=f"<U{ORDER}")]
+def _bucket(ngram: str, buckets: int) -> Column:
+    """The bucket of an n-gram, the same for all that differ in the last character only."""
+    return F.expr(" + ".join(f"ascii(substring({ngram}, {k - ORDER}, 1)) * {n}L" for k, n in enumerate(_DEALT))) % buckets
+
+
+def _wanted(table: pa.Table, buckets: int) -> pa.Table:
+    """The distinct n-grams in the texts of a shard, with all their endings, packed for each bucket."""
+    found = [np.zeros((0, ORDER), dtype=np.uint32)]
     for rows in in_slices(unpacked(table).select(["text"]).to_batches()):
         for codes, owner in _characters(rows["text"]):
-            _, first, _ = _distinct(codes, owner)
-            found.append(_spelled(codes, first, ORDER))
+            found.append(_distinct(codes, owner)[1])
             if len(found) > 8:
-                found = [np.unique(np.concatenate(found))]
-    longest = np.unique(np.concatenate(found))
-    # Contexts and endings of the longest n-grams are all the shorter ones that scoring needs.
-    parts, inner = [longest], longest
-    for order in range(ORDER - 1, 0, -1):
-        letters = inner.view(np.uint32).reshape(-1, order + 1)
-        inner = np.unique(np.concatenate([np.ascontiguousarray(letters[:, k: k + order]).view(f"<U{order}").ravel() for k in (0, 1)]))
-        parts.append(inner)
-    ngrams = pa.concat_arrays([pa.array(p, pa.string()) for p in [*parts, np.array([""])]])
+                found = [_once(np.concatenate(found))]
+    parts = [_once(np.concatenate(found))]
+    for k in range(ORDER - 1):
+        ending = parts[-1].copy()
+        ending[:, k] = 0
+        parts.append(_once(ending))
+    letters = np.concatenate(parts)
+    bucket = (letters[:, :-1].astype(np.int64) @ np.array(_DEALT)) % buckets
+    # Neighbours that share their first characters compress well.
+    order = np.argsort(letters.astype(np.uint64) @ (np.uint64(1) << np.arange(12 * ORDER - 12, -1, -12, dtype=np.uint64)))
+    order = order[np.argsort(bucket[order], kind="stable")]
+    places = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []
     shard = table["shard"][0].as_py()
-    return pa.table({"shard": pa.array(np.full(len(ngrams), shard, dtype=np.int64)), "ngram": ngrams})
+    return pa.table({"shard": pa.array([shard] * len(places), pa.int64()), "half": pa.array([1 - shard % 2] * len(places), pa.int32()),
+                     "bucket": pa.array([bucket[p[0]] for p in places], pa.int64()), "size": pa.array([len(p) for p in places], pa.int64()),
+                     "ngrams": pa.array([_ZSTD.compress(letters[p].T.tobytes(), asbytes=True) for p in places], pa.binary())})
+
+
+def _once(letters: np.ndarray) -> np.ndarray:
+    return letters[_grouped(_keys(letters))[0]]
 
 
-class _Known:
-    """Values of the n-grams of a shard that the model knows."""
+def _letters(ngrams: bytes, size: int) -> np.ndarray:
+    """The rows of characters that ``_wanted`` packed."""
+    return np.frombuffer(_ZSTD.decompress(ngrams, 4 * ORDER * size), dtype=np.uint32).reshape(ORDER, size).T
 
-    def __init__(self, answer: pa.Table):
-        letters = np.array(answer["ngram"].to_pylist(), dtype=f"<U{ORDER}").view(np.uint32).reshape(-1, ORDER)
-        keys = (letters * _FACTORS).sum(axis=1, dtype=np.uint64)
+
+def _contexts(letters: np.ndarray) -> np.ndarray:
+    """Whether a row differs from the one before in more than the last character."""
+    return np.append(True, (letters[1:, :-1] != letters[:-1, :-1]).any(axis=1))
+
+
+class _Values:
+    """Numbers by key."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
         order = np.argsort(keys)
-        self.keys = keys[order]
-        self.own = answer["own"].fill_null(0).to_numpy()[order]
-        self.rest = answer["rest"].fill_null(1).to_numpy()[order]
+        self.keys, self.values = keys[order], values[order]
 
-    def find(self, keys: np.ndarray, values: np.ndarray, missing: float) -> np.ndarray:
+    def find(self, keys: np.ndarray, missing: float) -> np.ndarray:
         if not len(self.keys):
             return np.full(len(keys), missing)
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, values[at], missing)
-
-    def surprise(self, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Minus the log probability of the last character of the n-gram at each place."""
-        probability = np.ones(len(at))
-        for order in range(1, ORDER + 1):
-            letters = codes[at[:, None] + np.arange(ORDER - order, ORDER)]
-            context = (letters[:, :-1] * _FACTORS[:order - 1]).sum(axis=1, dtype=np.uint64)
-            ngram = context + letters[:, -1] * _FACTORS[order - 1]
-            probability = self.find(ngram, self.own, 0.0) + self.find(context, self.rest, 1.0) * probability
-        return -np.log(np.maximum(probability, _SMALLEST))
+        return np.where(self.keys[at] == keys, self.values[at], missing)
+
+
+def _answered(wanted: pa.Table, model: pa.Table) -> pa.Table:
+    """What the model knows of the n-grams that each shard asks a bucket for: own of each, then rest of each context."""
+    texts = pc.utf8_lpad(model["ngram"], ORDER, "\0").to_pylist()
+    letters = np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32).reshape(-1, ORDER)
+    own = _Values(_keys(letters), model["own"].to_numpy())
+    context, _ = _grouped(before := _keys(letters[:, :-1]))
+    rest = _Values(before[context], model["rest"].to_numpy()[context])
+    values = []
+    for ngrams, size in zip(wanted["ngrams"].to_pylist(), wanted["size"].to_pylist(), strict=True):
+        letters = _letters(ngrams, size)
+        found = own.find(_keys(letters), 0.0), rest.find(_keys(letters[_contexts(letters), :-1]), 1.0)
+        values.append(_ZSTD.compress(np.concatenate(found).astype(np.float32).tobytes(), asbytes=True))
+    return wanted.select(["shard", "size", "ngrams"]).append_column("known", pa.array(values, pa.binary()))
+
+
+def _surprises(answer: pa.Table) -> _Values:
+    """Minus the log probability of the last character of every n-gram of a shard."""
+    parts = [(np.zeros((0, ORDER), dtype=np.uint32), np.zeros(0, dtype=np.float32), np.zeros(0, dtype=np.float32))]
+    for ngrams, size, known in zip(*(answer[c].to_pylist() for c in ("ngrams", "size", "known")), strict=True):
+        letters = _letters(ngrams, size)
+        context = np.cumsum(_contexts(letters))
+        values = np.frombuffer(_ZSTD.decompress(known, 4 * (size + int(context[-1]))), dtype=np.float32)
+        parts.append((letters, values[:size], values[size:][context - 1]))
+    letters, own, rest = (np.concatenate(p) for p in zip(*parts, strict=True))
+    keys, length = _keys(letters), np.count_nonzero(letters, axis=1)
+    lower = _Values(np.zeros(1, dtype=np.uint64), np.ones(1))
+    for order in range(1, ORDER + 1):
+        at, k = np.flatnonzero(length == order), ORDER - order
+        lower = _Values(keys[at], own[at] + rest[at] * lower.find(keys[at] - letters[at, k] * _FACTORS[k], 1.0))
+    lower.values = -np.log(np.maximum(lower.values, _SMALLEST))
+    return lower
 
 
 def _scored(table: pa.Table, answer: pa.Table) -> pa.Table:
-    known, totals, table = _Known(answer), [], unpacked(table)
+    known, totals, table = _surprises(answer), [], unpacked(table)
     for rows in in_slices(table.select(["text"]).to_batches()):
         total, chars = np.zeros(rows.num_rows), np.zeros(rows.num_rows, dtype=np.int64)
         for codes, owner in _characters(rows["text"]):
-            inside, first, which = _distinct(codes, owner)
-            total += np.bincount(owner[inside], known.surprise(codes, first)[which], rows.num_rows)
+            inside, letters, which = _distinct(codes, owner)
+            total += np.bincount(owner[inside], known.find(_keys(letters), 0.0)[which], rows.num_rows)
             chars += np.bincount(owner[inside], minlength=rows.num_rows)
         totals.append((total, chars))
     return pa.table({**{c: table[c] for c in ("doc_id", "lang", "digest")},
@@ -250,11 +302,11 @@ def surprise(documents: DataFrame, model: DataFrame) -> DataFrame:
     shard = F.pmod(F.xxhash64("doc_id", text), F.lit(count)) * 2 + half_of(text)
     shards = documents.select(shard.alias("shard"), F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"),
                               F.xxhash64(text).alias("digest"), F.coalesce(text, F.lit("")).alias("text")).mapInArrow(packed, "shard long, rows binary")
-    wanted = shards.groupBy("shard").applyInArrow(_wanted, "shard long, ngram string")
-    other = (1 - F.col("shard") % 2).cast("int")
-    known = wanted.withColumn("half", other).join(model, ["half", "ngram"]).select("shard", "ngram", "own", "rest")
+    wanted = shards.groupBy("shard").applyInArrow(lambda table: released(_wanted(table, count)), "shard long, half int, bucket long, size long, ngrams binary")
+    known = wanted.groupBy("half", "bucket").cogroup(model.withColumn("bucket", _bucket("ngram", count)).groupBy("half", "bucket")).applyInArrow(
+        lambda asked, part: released(_answered(asked, part)), "shard long, size long, ngrams binary, known binary")
     return shards.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(
-        _scored, "doc_id long, lang string, digest long, total double, chars long")
+        lambda table, answer: released(_scored(table, answer)), "doc_id long, lang string, digest long, total double, chars long")
 
 
 def _by_language(values: dict[str, float], default: float) -> Column:

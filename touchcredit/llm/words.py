@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,14 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 #: Bytes hashed at a time; bounds the temporary arrays, whatever the length of a text.
 _SLICE = 1 << 18
+_Result = TypeVar("_Result")
+
+
+def released(result: _Result | None = None) -> _Result | None:
+    """The same result, after memory that is not used any more went back to the system; waiting workers would keep it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    return result
 
 
 @lru_cache(maxsize=8)
@@ -100,6 +109,7 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 def in_slices(batches: Iterable[pa.RecordBatch], most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose texts have about ``most_bytes`` together, or one row where a text is longer."""
     for batch in batches:
+        released()
         end = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         at = 0
         while at < batch.num_rows:
@@ -107,7 +117,7 @@ def in_slices(batches: Iterable[pa.RecordBatch], most_bytes: int = 1 << 20) -> I
             stop = max(at + 1, int(np.searchsorted(end, before + most_bytes, side="right")))
             yield batch.slice(at, stop - at)
             at = stop
-        pa.default_memory_pool().release_unused()
+    released()
 
 
 def find_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False, separator: np.ndarray = _SEPARATOR) -> Words:
