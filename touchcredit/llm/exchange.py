@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchcredit.llm.words import released
+
 #: Text bytes of a shard, and keys of a bucket, on average. Larger values suit larger executors.
 SHARD_BYTES = 3 << 20
 BUCKET_KEYS = 1 << 19
@@ -126,7 +128,7 @@ def found_earlier(sent: DataFrame) -> DataFrame:
 def by_shard(shards: DataFrame, compute: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``compute(shard, ordered rows)`` to every shard."""
     def run(table: pa.Table) -> pa.Table:
-        return compute(table["shard"][0].as_py(), ordered(table))
+        return released(compute(table["shard"][0].as_py(), ordered(table)))
     return shards.groupBy("shard").applyInArrow(run, schema)
 
 
@@ -134,5 +136,5 @@ def with_answers(shards: DataFrame, answers: DataFrame, compute: Callable[[int,
                  schema: str) -> DataFrame:
     """Apply ``compute(shard, ordered rows, answers)`` to every shard."""
     def run(table: pa.Table, answer: pa.Table) -> pa.Table:
-        return compute(table["shard"][0].as_py(), ordered(table), answer)
+        return released(compute(table["shard"][0].as_py(), ordered(table), answer))
     return shards.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(run, schema)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.llm.words import in_slices
+from touchcredit.llm.words import in_slices, released
 
 MARK = "▁"
 #: Words whose ids a Python worker remembers before it starts afresh, and the longest of them.
@@ -203,12 +203,12 @@ def decode_ids(ids: np.ndarray, surface: list[bytes]) -> str:
 
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> Encoder:
-    return Encoder(PieceModel(path))
+    return released(Encoder(PieceModel(path)))
 
 
 @lru_cache(maxsize=2)
 def _surface(path: str) -> list[bytes]:
-    return PieceModel(path).surface
+    return released(PieceModel(path).surface)
 
 
 def _model_file(path: str | None) -> str:
@@ -242,6 +242,7 @@ def decode_texts(encoded: DataFrame, model_file: str | None = None) -> DataFrame
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         surface = _surface(path)
+        released()
         for batch in (whole.slice(at, _ROWS) for whole in batches for at in range(0, whole.num_rows, _ROWS)):
             ids = [row.values.to_numpy() if row.is_valid else np.zeros(0, dtype=np.int32) for row in batch["ids"]]
             texts = pa.array([decode_ids(row, surface) for row in ids], pa.string())

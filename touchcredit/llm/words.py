@@ -8,6 +8,7 @@ does not matter.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -27,12 +28,15 @@ _LOWER[65:91] += 32
 #: Bytes hashed at a time; bounds the temporary arrays, whatever the length of a text.
 _SLICE = 1 << 18
 _Result = TypeVar("_Result")
+#: Returns freed memory to the system; only the GNU C library has it.
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
 
 
 def released(result: _Result | None = None) -> _Result | None:
     """The same result, after memory that is not used any more went back to the system; waiting workers would keep it."""
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    pa.default_memory_pool().release_unused()
+    if _TRIM:
+        _TRIM(0)
     return result
 
 
