@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.llm.decontamination import without_leaks
 from touchcredit.llm.jaccard_join import keep_one_of_each_group
-from touchcredit.llm.piece_encoding import decode_texts, encode_texts
+from touchcredit.llm.piece_encoding import encode_and_decode_texts
 from touchcredit.llm.quality import keep_good_documents
 from touchcredit.llm.secrets import redact_secrets
 from touchcredit.llm.workspace import new_folder
@@ -44,7 +44,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id, n_tokens, ids, and the text that the ids decode to."""
-    return decode_texts(encode_texts(docs)).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
+    return encode_and_decode_texts(docs).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
 
 STAGES = [

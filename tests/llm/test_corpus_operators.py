@@ -108,6 +108,16 @@ def test_pieces_equal_the_library_and_decode(documents, texts):
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
+def test_encoding_and_decoding_share_a_worker(documents):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    together = piece_encoding.encode_and_decode_texts(documents)
+    apart = piece_encoding.decode_texts(piece_encoding.encode_texts(documents))
+    assert together.schema == apart.schema
+    assert sorted(map(repr, together.collect())) == sorted(map(repr, apart.collect()))
+    assert together._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+
+
 def test_secrets_are_placed_and_replaced(spark):
     # Made-up credentials.
     rows = [(1, "😀 password=abcdefgh1 x"), (2, "token: secret: abcdefghij"), (3, "k " + "a1" * 20), (4, None), (5, ""), (6, "plain words only")]

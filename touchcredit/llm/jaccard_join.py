@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from touchcredit.llm import exchange
 from touchcredit.llm.components import connected_components
 from touchcredit.llm.selection import with_ids
-from touchcredit.llm.words import find_words, in_slices, mix
+from touchcredit.llm.words import find_words, in_slices, mix, released
 from touchcredit.llm.workspace import shared_folder
 
 #: Words of a shingle, and the share (in hundredths) that intersection / union has to reach, unless the caller says otherwise.
@@ -77,7 +77,7 @@ def _shared_keys(buckets: int) -> Callable[[pa.Table], pa.Table]:
         shared = count > 1
         records = np.stack([keys[shared], count[shared]], axis=1)
         return exchange.send(0, nodes[shared].view(np.uint64), nodes[shared], buckets, records)
-    return of_bucket
+    return lambda table: released(of_bucket(table))
 
 
 def _rarest_keys(buckets: int, similarity: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -93,7 +93,7 @@ def _rarest_keys(buckets: int, similarity: int) -> Callable[[pa.Table, pa.Table]
         rarest = size + similarity * size // -100 + 1 - (size - several)
         sent = np.arange(len(nodes)) - first[own] < rarest[own]
         return exchange.send(0, keys[sent], nodes[sent], buckets)
-    return of_bucket
+    return lambda shared, known: released(of_bucket(shared, known))
 
 
 def _same_key(table: pa.Table) -> pa.Table:
@@ -154,7 +154,7 @@ def _links(shingle_words: int, similarity: int) -> Callable[[pa.Table], pa.Table
         owner, keys = shingle_sets(table["text"], shingle_words)
         links = np.array(list(divide_skip(owner, keys, table.num_rows, similarity)), dtype=np.int64).reshape(-1, 2)
         return pa.table({"a": table["first_id"].take(links[:, 0]), "b": table["first_id"].take(links[:, 1])})
-    return of_tile
+    return lambda table: released(of_tile(table))
 
 
 def _signatures(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -191,7 +191,7 @@ def _may_link(texts: DataFrame, nodes: DataFrame, shingle_words: int, similarity
     bucket = F.shiftrightunsigned(F.shiftrightunsigned("node", 32) * F.lit(buckets), 32)
     known = nodes.select(bucket.alias("bucket"), "node", "size")
     rarest = shared.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(_rarest_keys(buckets, similarity), exchange.SENT)
-    return rarest.groupBy("bucket").applyInArrow(_same_key, "a long, b long")
+    return rarest.groupBy("bucket").applyInArrow(lambda table: released(_same_key(table)), "a long, b long")
 
 
 def link_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:

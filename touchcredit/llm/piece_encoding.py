@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -202,19 +202,40 @@ def decode_ids(ids: np.ndarray, surface: list[bytes]) -> str:
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> Encoder:
-    return Encoder(PieceModel(path))
+def _model(path: str) -> PieceModel:
+    return PieceModel(path)
 
 
 @lru_cache(maxsize=2)
-def _surface(path: str) -> list[bytes]:
-    return PieceModel(path).surface
+def _encoder(path: str) -> Encoder:
+    return Encoder(_model(path))
 
 
 def _model_file(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
+def _encode_batches(batches: Iterable[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    encoder = _encoder(path)
+    for batch in in_slices(batches):
+        packed = [encoder.encode(t or "") for t in batch["text"].to_pylist()]
+        offsets = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
+        ids = pa.ListArray.from_arrays(offsets, pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(packed))]))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text"], ids], ["doc_id", "text", "ids"])
+
+
+def _decode_batches(batches: Iterable[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    surface = _model(path).surface
+    for batch in (whole.slice(at, _ROWS) for whole in batches for at in range(0, whole.num_rows, _ROWS)):
+        ids = [row.values.to_numpy() if row.is_valid else np.zeros(0, dtype=np.int32) for row in batch["ids"]]
+        texts = pa.array([decode_ids(row, surface) for row in ids], pa.string())
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], texts], ["doc_id", "ids", "decoded"])
+
+
 def encode_texts(documents: DataFrame, model_file: str | None = None) -> DataFrame:
     """doc_id, text and ids (array of int) of every document, over its whole text.
 
@@ -223,36 +244,28 @@ def encode_texts(documents: DataFrame, model_file: str | None = None) -> DataFra
     columns are dropped; repeated rows are encoded each.
     """
     path = _model_file(model_file)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(path)
-        for batch in in_slices(batches):
-            packed = [encoder.encode(t or "") for t in batch["text"].to_pylist()]
-            offsets = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(offsets, pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(packed))]))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text"], ids], ["doc_id", "text", "ids"])
-
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        encode, "doc_id long, text string, ids array<int>")
+    return _texts(documents).mapInArrow(lambda batches: _encode_batches(batches, path), "doc_id long, text string, ids array<int>")
 
 
 def decode_texts(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
     """Add column decoded: the text that the ids stand for. NULL ids decode to an empty text."""
     path = _model_file(model_file)
+    return encoded.select("doc_id", "ids").mapInArrow(lambda batches: _decode_batches(batches, path), "doc_id long, ids array<int>, decoded string")
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        surface = _surface(path)
-        for batch in (whole.slice(at, _ROWS) for whole in batches for at in range(0, whole.num_rows, _ROWS)):
-            ids = [row.values.to_numpy() if row.is_valid else np.zeros(0, dtype=np.int32) for row in batch["ids"]]
-            texts = pa.array([decode_ids(row, surface) for row in ids], pa.string())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], texts], ["doc_id", "ids", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded string")
+def encode_and_decode_texts(documents: DataFrame, model_file: str | None = None) -> DataFrame:
+    """What ``decode_texts`` returns for the result of ``encode_texts``, with one Python worker per task.
+
+    One after the other, the two take a worker each, and both keep their memory while they wait for later tasks.
+    """
+    path = _model_file(model_file)
+    return _texts(documents).mapInArrow(lambda batches: _decode_batches(_encode_batches(batches, path), path),
+                                        "doc_id long, ids array<int>, decoded string")
 
 
 def encoded_documents(documents: DataFrame, model_file: str | None = None) -> DataFrame:
     """Token counts of every document with digests of its ids and of the text decoded from them."""
-    decoded = decode_texts(encode_texts(documents, model_file), model_file)
+    decoded = encode_and_decode_texts(documents, model_file)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -36,15 +36,20 @@ def released(result: _Result | None = None) -> _Result | None:
     return result
 
 
-@lru_cache(maxsize=8)
 def _power_table(base: int, size: int) -> np.ndarray:
     steps = np.full(size, base, dtype=np.uint64)
     steps[0] = 1
     return np.multiply.accumulate(steps)
 
 
+@lru_cache(maxsize=2)
+def _kept_powers(base: int) -> np.ndarray:
+    return _power_table(base, _SLICE)
+
+
 def _powers(base: int, count: int) -> np.ndarray:
-    return _power_table(base, max(_SLICE, 1 << count.bit_length()))[:count]
+    """The first powers of a base. Only those for one slice are kept: longer tables would stay in every waiting worker."""
+    return _kept_powers(base)[:count] if count <= _SLICE else _power_table(base, count)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
