@@ -49,3 +49,9 @@ def test_campaign_id_join_broadcasts_the_checked_campaign_table(spark, sf001):
     plan = _plan(Q.journey_with_cost_by_id(spark, sf001))
     joins = [line for line in plan.splitlines() if "__ad_campaign_id" in line and "Join" in line]
     assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
+def test_sorted_touchpoints_are_dealt_out_once(spark, sf001):
+    plan = _plan(Q.sort_touchpoints(spark, sf001))
+    assert "Join" not in plan
+    assert plan.count("rangepartitioning") == 1

@@ -30,6 +30,21 @@ def test_sequence_number_matches_row_number(spark):
     assert_same_rows(actual.collect(), expected.collect(), "ordinal")
 
 
+def test_ranged_numbers_match_row_number_and_stay_sorted(spark):
+    repeated = _rows(3) + _rows(3, 200) + [("hot", None, None), ("hot", 86_400_000, None), ("hot", 86_400_000, None), (None, 0, 1)]
+    df = spark.createDataFrame(repeated, "k string, ts long, id long").repartition(7)
+    order = [F.col("ts").asc_nulls_first(), F.col("id").asc_nulls_first()]
+    expected = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy(*order)).cast("long"))
+    numbered = sequence_number(df, ["k"], order, bucket=F.floor(F.col("ts") / 86_400_000), name="n", ranged_bucket="day")
+    actual = numbered.orderBy(*[F.col(c).asc_nulls_first() for c in ("k", "day", "ts")]).drop("day").collect()
+    assert_same_rows(actual, expected.collect(), "ordinal")
+    nulls_first = lambda value: (value is not None, value)
+    places = [(nulls_first(r.k), r.n) for r in actual]
+    assert places == sorted(places)
+    empty = sequence_number(df.where("false"), ["k"], order, bucket=F.col("ts"), name="n", ranged_bucket="day")
+    assert empty.collect() == []
+
+
 def test_previous_bucket_matches_lag(spark):
     rows = [(k, None if ts is None else ts // 86_400_000, i) for k, ts, i in _rows(11, 1500)]
     df = spark.createDataFrame(rows, "k string, day long, id long")

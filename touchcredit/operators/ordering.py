sort_touchpoints: number and sort events over one shuffle

Symptom: sort_touchpoints shuffled many times the size of the event file: 804 MB written and 1247 MB read for 0.08 GB of events (2.7 million rows).
Evidence: the plan dealt out the full rows by session and day to number them, joined the offsets of earlier days by a shuffle join, and dealt all rows out again for the sort, whose range sampling ran the join and numbering a second time. Derived columns went through both shuffles.
Fix: rows are dealt out once, in ranges of user, session and day. Offsets travel as extra rows instead of a join, the sort uses the ranges that the tasks hold, and events are classified after numbering.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1458 -> 670 s, shuffle 7.63 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.97 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 516 -> 302 MB; at 6 GB of input CPU 5858 -> 2777 s, shuffle 45.73 -> 17.07 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 11.83 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 898 -> 336 MB; with hot keys, at 1 GB of input CPU 1224 -> 715 s, shuffle 7.99 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.95 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 520 -> 302 MB.

@@ -15,9 +15,16 @@ def _ascending(df: DataFrame, *columns: str) -> DataFrame:
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in columns])
 
 
-def sort_touchpoints(touchpoints: DataFrame) -> DataFrame:
-    """Classified touchpoints by user, session and time."""
-    return _ascending(touchpoints, "user_id", "session_id", "event_timestamp")
+def sort_touchpoints(touchpoints: DataFrame, ranged_day: str | None = None) -> DataFrame:
+    """Classified touchpoints by user, session and time.
+
+    ``ranged_day`` names the column with the day of the time, if the touchpoints were
+    numbered with one. Sorting by it before the time gives the same order and uses the
+    ranges that the tasks hold already. The column is not returned.
+    """
+    if ranged_day is None:
+        return _ascending(touchpoints, "user_id", "session_id", "event_timestamp")
+    return _ascending(touchpoints, "user_id", "session_id", ranged_day, "event_timestamp").drop(ranged_day)
 
 
 def sort_contact_touchpoints(contact_touchpoints: DataFrame) -> DataFrame:

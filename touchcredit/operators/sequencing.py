@@ -50,7 +50,7 @@ ROWS = "rows"
 
 def sequence_number(df: DataFrame, by: Sequence[str], order: Sequence[Column], bucket: Column,
                     name: str, previous_bucket: str | None = None,
-                    counts: DataFrame | None = None) -> DataFrame:
+                    counts: DataFrame | None = None, ranged_bucket: str | None = None) -> DataFrame:
     """Add ``name``: ``row_number()`` over ``by`` ordered by ``order``, as a bigint.
 
     ``bucket`` must be a coarse, non-decreasing function of the ordering (for
@@ -67,6 +67,11 @@ def sequence_number(df: DataFrame, by: Sequence[str], order: Sequence[Column], b
     A caller that can derive it from a smaller, pre-aggregated input (for
     example from per-day counts taken before a fan-out join) saves computing
     ``df`` a second time; by default it is counted from ``df``.
+
+    ``ranged_bucket`` is for rows that are sorted afterwards. It names a column
+    that keeps the bucket, and tasks get ranges of (``by``, bucket), so that a
+    sort by ``by`` (NULLs first), this column and the columns of ``order`` needs
+    no further shuffle. ``previous_bucket`` is not given then.
     """
     keyed = df.withColumn(_BUCKET, bucket).withColumn(_KEY, group_key([*by, _BUCKET]))
     if counts is None:
@@ -75,6 +80,10 @@ def sequence_number(df: DataFrame, by: Sequence[str], order: Sequence[Column], b
         counts = counts.select(*by, F.col(BUCKET).alias(_BUCKET), F.col(ROWS).alias(_COUNT))
     across = Window.partitionBy(*by).orderBy(F.col(_BUCKET).asc_nulls_first())
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    if ranged_bucket is not None:
+        starts = (counts.select(*by, _BUCKET, F.sum(_COUNT).over(earlier).alias(_OFFSET))
+                  .where(F.col(_OFFSET).isNotNull()))
+        return _number_in_ranges(keyed.drop(_KEY), starts, by, order, name).withColumnRenamed(_BUCKET, ranged_bucket)
     # One row per key already; grouping on the key states that uniqueness to
     # the optimizer (it cannot see it through the window), at the cost of an
     # aggregation over the small count table.
@@ -95,6 +104,22 @@ def sequence_number(df: DataFrame, by: Sequence[str], order: Sequence[Column], b
     return out.drop(_KEY, _BUCKET, _OFFSET, _PREV_BUCKET)
 
 
+def _number_in_ranges(rows: DataFrame, starts: DataFrame, by: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+    """Number ``rows`` by group and bucket, counting on from the offsets in ``starts``.
+
+    A join would deal out all rows once more. Each offset therefore travels as one more row
+    of its bucket. Its order columns are NULL, which puts it first: only a group's first
+    bucket, which has no offset, holds rows with a NULL there.
+    """
+    keys = [*by, _BUCKET]
+    dealt = (rows.withColumn(_OFFSET, F.lit(None).cast("long"))
+             .unionByName(starts, allowMissingColumns=True)
+             .repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys]))
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (dealt.withColumn(name, F.sum(F.coalesce(F.col(_OFFSET), F.lit(1))).over(so_far))
+            .where(F.col(_OFFSET).isNull()).drop(_OFFSET))
+
+
 def attach_group_totals(df: DataFrame, by: Sequence[str], totals: Sequence[Column]) -> DataFrame:
     """Add per-group aggregates to every row of ``df``; NULL keys form one group.
 

@@ -61,19 +61,26 @@ def _time_order(timestamp: str = "event_timestamp", tiebreak: str = "event_id"):
     return [F.col(timestamp).asc_nulls_first(), F.col(tiebreak).asc_nulls_first()]
 
 
-def session_touch_order(events: DataFrame) -> DataFrame:
+def session_touch_order(events: DataFrame, ranged_day: str | None = None) -> DataFrame:
     """Add ``touch_order``: position of the event in its (user_id, session_id) group.
 
     Ordered by timestamp (NULL first), then event id. A user's events without a
-    session form one group, as do events without a user.
+    session form one group, as do events without a user. ``ranged_day`` names a
+    column for the epoch day and prepares the rows for a sort; see ``sequence_number``.
     """
     return sequence_number(events, ["user_id", "session_id"], _time_order(),
-                           bucket=epoch_day_of_millis("event_timestamp"), name="touch_order")
+                           bucket=epoch_day_of_millis("event_timestamp"), name="touch_order",
+                           ranged_bucket=ranged_day)
 
 
-def marketing_touchpoints(staged_events: DataFrame) -> DataFrame:
-    """Every event classified, dated and numbered within its user's session."""
-    return session_touch_order(classify_events(staged_events)).select(*MARKETING_TOUCHPOINT_COLUMNS)
+def marketing_touchpoints(staged_events: DataFrame, ranged_day: str | None = None) -> DataFrame:
+    """Every event classified, dated and numbered within its user's session.
+
+    The events are numbered first, so that the columns derived from them are not
+    shuffled. ``ranged_day`` is that of :func:`session_touch_order`, and comes last.
+    """
+    numbered = classify_events(session_touch_order(staged_events, ranged_day))
+    return numbered.select(*MARKETING_TOUCHPOINT_COLUMNS, *([ranged_day] if ranged_day else []))
 
 
 def trackable_contacts(staged_contacts: DataFrame) -> DataFrame:

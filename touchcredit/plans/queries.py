@@ -78,7 +78,8 @@ def event_date(spark: SparkSession, location: str) -> DataFrame:
 
 def sort_touchpoints(spark: SparkSession, location: str) -> DataFrame:
     """Classified touchpoints in user, session and time order."""
-    return ordering.sort_touchpoints(_chain(spark, location).marketing_touchpoints)
+    events = _chain(spark, location).staged.events
+    return ordering.sort_touchpoints(touch_ops.marketing_touchpoints(events, ranged_day="day"), ranged_day="day")
 
 
 def trackable_contacts(spark: SparkSession, location: str) -> DataFrame:
