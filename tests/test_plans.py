@@ -55,3 +55,13 @@ def test_sorted_touchpoints_are_dealt_out_once(spark, sf001):
     plan = _plan(Q.sort_touchpoints(spark, sf001))
     assert "Join" not in plan
     assert plan.count("rangepartitioning") == 1
+
+
+def test_deal_journey_counts_its_events_once(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else reuse is only decided while the query runs
+    try:
+        plan = _plan(Q.deal_journey(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # One scan counts the events per client and day, for both uses; the other one reads the touches.
+    assert sum("ga4_events.parquet" in line for line in plan.splitlines()) == 2

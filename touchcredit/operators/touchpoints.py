@@ -93,27 +93,40 @@ def trackable_contacts(staged_contacts: DataFrame) -> DataFrame:
         "first_name", "last_name")
 
 
-def busy_clients(contacts: DataFrame, events: DataFrame) -> DataFrame:
+def client_day_counts(events: DataFrame) -> DataFrame:
+    """Events per client id and epoch day."""
+    return (events.groupBy(F.col("ga_client_id").alias("__client"), epoch_day_of_millis("event_timestamp").alias(BUCKET))
+            .agg(F.count(F.lit(1)).alias("__events")))
+
+
+def busy_clients(contacts: DataFrame, events: DataFrame, counted_by_day: bool = False) -> DataFrame:
     """Client ids with more than ``PAIRS_PER_PART`` contact-event pairs, and into how many parts to deal their events.
 
     Both tables are counted per client id first. The result has at most one row
     for every ``PAIRS_PER_PART`` pairs that the identity join returns.
+    ``counted_by_day`` tells that the same query also uses :func:`contact_day_counts`
+    of these events; the counts per day are then added up, so that Spark reads and
+    counts the events once for both.
     """
     holders = contacts.groupBy(F.col("ga_client_id").alias("__busy")).agg(F.count(F.lit(1)).alias("__contacts"))
-    sent = events.groupBy(F.col("ga_client_id").alias("__busy")).agg(F.count(F.lit(1)).alias("__events"))
+    if counted_by_day:
+        sent = client_day_counts(events).groupBy(F.col("__client").alias("__busy")).agg(F.sum("__events").alias("__events"))
+    else:
+        sent = events.groupBy(F.col("ga_client_id").alias("__busy")).agg(F.count(F.lit(1)).alias("__events"))
     pairs = F.col("__contacts") * F.col("__events")
     return (sent.join(holders, "__busy").where(pairs > PAIRS_PER_PART)
             .select("__busy", F.least("__events", F.ceil(pairs / PAIRS_PER_PART)).alias("__parts")))
 
 
-def stitched_touches(contacts: DataFrame, classified_events: DataFrame) -> DataFrame:
+def stitched_touches(contacts: DataFrame, classified_events: DataFrame, counted_by_day: bool = False) -> DataFrame:
     """Every (trackable contact row, event row) pair with equal client id, all columns kept.
 
     An inner equi-join on the exact client id. The events of a client id with
     very many pairs (a shared kiosk) are dealt into parts, and its contacts meet
-    each part, so that no task builds all of its pairs.
+    each part, so that no task builds all of its pairs. ``counted_by_day`` is
+    that of :func:`busy_clients`.
     """
-    busy = F.broadcast(busy_clients(contacts, classified_events))
+    busy = F.broadcast(busy_clients(contacts, classified_events, counted_by_day))
     parts = F.coalesce("__parts", F.lit(1))
     events = classified_events.select(
         "event_id", F.col("ga_client_id").alias("__client"), "session_id", "event_timestamp",
@@ -165,12 +178,8 @@ def contact_day_counts(contacts: DataFrame, events: DataFrame) -> DataFrame:
     those counts meet the contacts; summing over a contact's rows gives what
     counting the joined pairs would, copies of a contact included.
     """
-    per_client_day = (events
-                      .groupBy(F.col("ga_client_id").alias("__client"),
-                               epoch_day_of_millis("event_timestamp").alias(BUCKET))
-                      .agg(F.count(F.lit(1)).alias("__events")))
     linked = contacts.select("contact_id", "ga_client_id").join(
-        per_client_day, F.col("ga_client_id") == F.col("__client"), "inner")
+        client_day_counts(events), F.col("ga_client_id") == F.col("__client"), "inner")
     return linked.groupBy("contact_id", BUCKET).agg(F.sum("__events").alias(ROWS))
 
 

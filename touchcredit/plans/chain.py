@@ -150,7 +150,7 @@ class AttributionChain:
     @cached_property
     def paid_contact_touches(self) -> DataFrame:
         """Every paid touch of every contact with its event id and time, not numbered."""
-        return touch_ops.stitched_touches(self.trackable_contacts, self._paid_events)
+        return touch_ops.stitched_touches(self.trackable_contacts, self._paid_events, counted_by_day=True)
 
     @cached_property
     def paid_day_counts(self) -> DataFrame:
